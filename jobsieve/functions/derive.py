@@ -73,21 +73,23 @@ def linkedin(custom_links, company_links_variant, item_variant=None) -> Column:
     """First LinkedIn URL among custom links, company-link keys and social links, else ''."""
     custom = F.filter(F.coalesce(col(custom_links), F.array()),
                       lambda e: _is_linkedin(e["name"]) & _is_linkedin(e["url"]))
-    custom_url = F.element_at(F.transform(custom, lambda e: e["url"]), 1)
+    custom_url = F.try_element_at(F.transform(custom, lambda e: e["url"]), F.lit(1))
     cl = col(company_links_variant)
     keyed = [F.when(_is_linkedin(F.try_variant_get(cl, f"$.{k}", "string")),
                     F.try_variant_get(cl, f"$.{k}", "string")) for k in LINKEDIN_KEYS]
     social = F.try_variant_get(cl, "$.socialLinks", "variant")
-    social_list = F.try_variant_get(social, "$", "array<variant>")
+    social_text = F.when(F.schema_of_variant(social) == "STRING",
+                         F.try_variant_get(social, "$", "string"))
+    social_list = F.coalesce(F.try_variant_get(social, "$", "array<variant>"),
+                             F.try_variant_get(F.try_parse_json(social_text), "$",
+                                               "array<variant>"))
     social_urls = F.transform(
         F.coalesce(social_list, F.array()),
         lambda e: F.coalesce(
             F.when(F.schema_of_variant(e) == "STRING", F.try_variant_get(e, "$", "string")),
             F.try_variant_get(e, "$.url", "string")))
-    social_first = F.element_at(F.filter(social_urls, _is_linkedin), 1)
-    social_plain = F.when(F.schema_of_variant(social) == "STRING",
-                          F.try_variant_get(social, "$", "string"))
-    social_plain = F.when(_is_linkedin(social_plain), social_plain)
+    social_first = F.try_element_at(F.filter(social_urls, _is_linkedin), F.lit(1))
+    social_plain = F.when(social_list.isNull() & _is_linkedin(social_text), social_text)
     return F.coalesce(custom_url, *keyed, social_first, social_plain, F.lit(""))
 
 
@@ -191,7 +193,7 @@ def site_employer(source, domain, link, pay_words: list[str]) -> Column:
     cands = F.array(_site_clean(src), _site_clean(col(domain)),
                     _site_clean(F.when(col(link).isNotNull(), host_of(link))))
     ok = F.filter(cands, lambda c: c.isNotNull() & (F.length(c) > 2) & ~F.array_contains(pay, c))
-    return F.element_at(ok, 1)
+    return F.try_element_at(ok, F.lit(1))
 
 
 def hourly_text(title, snippet) -> Column:

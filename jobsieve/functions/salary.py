@@ -14,7 +14,7 @@ WHOLE_AMOUNT = r"[0-9,]*[0-9][0-9,]*"
 
 
 def to_number(text: Column) -> Column:
-    return F.try_cast(F.regexp_replace(text, ",", ""), "double")
+    return F.regexp_replace(text, ",", "").try_cast("double")
 
 
 def salary_range(text) -> Column:
@@ -73,7 +73,7 @@ def mined_salary(highlights, description) -> Column:
                                                             F.lit(False)))
     texts = F.transform(blocks, lambda h: F.array_join(h["items"], " "))
     matching = F.filter(texts, lambda t: t.rlike(MINED))
-    source = F.when(F.size(matching) > 0, F.element_at(matching, -1)).otherwise(
+    source = F.when(F.size(matching) > 0, F.try_element_at(matching, F.lit(-1))).otherwise(
         F.coalesce(col(description), F.lit("")))
     return _mined_from(source)
 
@@ -103,7 +103,7 @@ def plain_number(x) -> Column:
     """A number as text without grouping or a trailing ".0": 75000, 18.5."""
     x = col(x)
     return F.when(x == F.floor(x), F.floor(x).cast("bigint").cast("string")).otherwise(
-        F.regexp_replace(F.format_number(x, "0.##########"), ",", ""))
+        F.regexp_replace(F.call_function("format_number", x, F.lit("0.##########")), ",", ""))
 
 
 def stored_salary(smin, smax, stype, currency) -> Column:

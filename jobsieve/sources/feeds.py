@@ -200,10 +200,12 @@ def board_fields(item: Column) -> dict[str, Column]:
         "company_revenue": s("$.companyRevenue"),
         "company_employees": s("$.companyNumEmployees"),
         "company_url": s("$.companyUrl"),
-        "company_links": F.try_variant_get(item, "$.companyLinks", "map<string,string>"),
+        "company_links": F.transform_values(
+            F.try_variant_get(item, "$.companyLinks", "map<string,variant>"),
+            lambda k, v: F.try_variant_get(v, "$", "string")),
+        "links_doc": F.try_variant_get(item, "$.companyLinks", "variant"),
         "custom_links": F.try_variant_get(item, "$.customLinks",
                                           "array<struct<name:string,url:string>>"),
-        "social_links": F.try_variant_get(item, "$.companyLinks.socialLinks", "variant"),
     }
 
 
@@ -264,6 +266,7 @@ def jobs_serp_fields(item: Column) -> dict[str, Column]:
         "schedule": s("$.detected_extensions.schedule"),
         "highlights": F.coalesce(F.try_variant_get(item, "$.job_highlights", HIGHLIGHTS),
                                  F.array().cast(HIGHLIGHTS)),
+        "highlight_count": F.coalesce(F.size(varr(item, "$.job_highlights")), F.lit(0)),
         "apply_link": s("$.apply_link"),
     }
 
