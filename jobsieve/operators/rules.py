@@ -86,7 +86,7 @@ def pick(index: Column, values: list) -> Column:
     """Look up ``values[index]`` for an index from :func:`match_index`."""
     if not values:
         return F.lit(None).cast("string")
-    return F.element_at(F.array(*[F.lit(v) for v in values]), index + 1)
+    return F.get(F.array(*[F.lit(v) for v in values]), index)
 
 
 def first_term(text, rules: list[Rule], key=None, mode=None) -> Column:
