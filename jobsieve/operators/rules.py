@@ -35,19 +35,36 @@ class Rule:
     reason: str
 
 
+# Rule books already read, per rules DataFrame (one small read per table).
+_BOOKS: dict[int, tuple[DataFrame, dict[str, list[Rule]]]] = {}
+
+
+def rule_book(rules: DataFrame) -> dict[str, list[Rule]]:
+    """Every ruleset of a rules table, lowest priority first, copies removed.
+
+    The table is read once; its size is checked before it is collected.
+    """
+    hit = _BOOKS.get(id(rules))
+    if hit is not None and hit[0] is rules:
+        return hit[1]
+    rows = (rules.select("ruleset", "priority", "term", "mode", "normalize", "reason")
+            .dropDuplicates().limit(MAX_RULES + 1).collect())
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"rules table has more than {MAX_RULES} rules")
+    book: dict[str, list[Rule]] = {}
+    for r in rows:
+        book.setdefault(r.ruleset, []).append(
+            Rule(r.priority if r.priority is not None else 1 << 30, r.term or "",
+                 (r.mode or "substring"), bool(r.normalize), r.reason))
+    for v in book.values():
+        v.sort(key=lambda r: (r.priority, len(r.term), r.term))
+    _BOOKS[id(rules)] = (rules, book)
+    return book
+
+
 def load_rules(rules: DataFrame, ruleset: str) -> list[Rule]:
     """Rules of one set, lowest priority first, copies removed."""
-    rows = (rules.where(F.col("ruleset") == ruleset)
-            .select("priority", "term", "mode", "normalize", "reason")
-            .dropDuplicates()
-            .limit(MAX_RULES + 1)
-            .collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"ruleset {ruleset!r} has more than {MAX_RULES} rules")
-    out = [Rule(r.priority if r.priority is not None else 1 << 30, r.term or "",
-                (r.mode or "substring"), bool(r.normalize), r.reason) for r in rows]
-    out.sort(key=lambda r: (r.priority, len(r.term), r.term))
-    return out
+    return list(rule_book(rules).get(ruleset, []))
 
 
 def terms(rules: list[Rule]) -> list[str]:
