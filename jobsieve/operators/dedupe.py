@@ -33,14 +33,19 @@ def first_per_key(df: DataFrame, keys: dict[str, Column], order: str = "seq") ->
 
 def flag_later_copies(df: DataFrame, keys: dict[str, Column], flag: str,
                       order: str = "seq") -> DataFrame:
-    """Add ``flag``: true when an earlier row (by ``order``) has the same key."""
-    keyed = df.select("*", *[e.alias(f"_k_{k}") for k, e in keys.items()])
+    """Add ``flag``: true when an earlier row (by ``order``) has the same key.
+
+    The first ``order`` per key is a grouped minimum (combined map-side), joined
+    back on the key; null key parts compare equal.
+    """
     kcols = [f"_k_{k}" for k in keys]
-    firsts = keyed.groupBy(*kcols).agg(F.min(order).alias("_first"))
-    joined = keyed.join(firsts, [keyed[k].eqNullSafe(firsts[k]) for k in kcols], "left")
-    out = joined.select(*[keyed[c] for c in df.columns],
-                        (keyed[order] > F.col("_first")).alias(flag))
-    return out
+    keyed = df.select("*", *[e.alias(f"_k_{k}") for k, e in keys.items()])
+    firsts = keyed.groupBy(*kcols).agg(F.min(order).alias("_first")).select(
+        *[F.col(k).alias(f"{k}_f") for k in kcols], "_first")
+    cond = [F.col(k).eqNullSafe(F.col(f"{k}_f")) for k in kcols]
+    joined = keyed.join(firsts, cond, "left")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         (F.col(order) > F.col("_first")).alias(flag))
 
 
 def posting_key(title="title", company="company") -> dict[str, Column]:

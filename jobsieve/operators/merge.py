@@ -46,12 +46,6 @@ def last_per_key(batch: DataFrame, keys: list[str], cols: list[str]) -> DataFram
                              ["file_name", "position"] + cols])
 
 
-def _merge(stored: DataFrame, batch_last: DataFrame, keys: list[str], null_safe: bool = False):
-    cond = [stored[k].eqNullSafe(batch_last[k]) if null_safe else stored[k] == batch_last[k]
-            for k in keys]
-    return stored.join(batch_last, cond, "full_outer")
-
-
 def upsert_jobs(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
     """Merge on exact (title, company): the last record per key updates location,
     salary, url, job_details, domain and parent_url of every stored row with the

@@ -377,11 +377,13 @@ def search_yield_job(spark: SparkSession, root: str) -> DataFrame:
     grid = terms.select("search_term", F.explode(F.array(*[F.lit(x) for x in locations])
                                                  if locations else F.array().cast("array<string>"))
                         .alias("search_location"))
-    out = grid.join(cells, [grid["search_term"].eqNullSafe(cells["search_term"]),
-                            grid["search_location"] == cells["search_location"]], "left")
+    cells = cells.withColumnRenamed("search_term", "_ct").withColumnRenamed(
+        "search_location", "_cl")
+    out = grid.join(cells, [F.col("search_term").eqNullSafe(F.col("_ct")),
+                            F.col("search_location") == F.col("_cl")], "left")
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
-    return out.select(grid["search_term"], grid["search_location"], z("searches").alias("searches"),
+    return out.select("search_term", "search_location", z("searches").alias("searches"),
                       z("ok").alias("ok"), z("returned").alias("returned"),
                       F.when(z("ok") > 0, F.floor(z("returned") / z("ok"))).otherwise(0)
                       .cast("long").alias("avg_per_ok"),
