@@ -348,7 +348,8 @@ def result_overlap_job(spark: SparkSession, root: str, term_a: str | None = None
     only_b = F.sum(F.when(F.col("k").isNull() | (F.col("a") == 0), F.col("b")).otherwise(0))
     out = agg.agg(shared.alias("shared"), F.coalesce(only_a, F.lit(0)).cast("long").alias("only_a"),
                   F.coalesce(only_b, F.lit(0)).cast("long").alias("only_b"))
-    return out.select(F.lit(term_a).alias("term_a"), F.lit(term_b).alias("term_b"),
+    return out.select(F.lit(term_a).cast("string").alias("term_a"),
+                      F.lit(term_b).cast("string").alias("term_b"),
                       "shared", "only_a", "only_b",
                       (F.col("shared") + F.col("only_a") + F.col("only_b")).alias("total"))
 

@@ -1,7 +1,7 @@
 """The scheduled run as a stream: landed structured responses, run by run.
 
-Each micro-batch stores the compact pages and postings it brings, finds the
-runs it touched and re-runs, in order of run start, every run from the
+Each micro-batch stores the compact pages it brings (bodies parsed once,
+reduced to the posting fields), finds the runs it touched and re-runs, in order of run start, every run from the
 earliest touched one onward. Each run is checked against the stored jobs
 plus the postings that earlier runs marked new (added at their run's start),
 so a row that lands late still belongs to its own run and the final outcome
@@ -40,17 +40,17 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
     stream = stream_table(spark, source, "feed_responses", max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        pages, postings = I.structured_pages_and_postings(batch)
-        pages.write.mode("overwrite").parquet(f"{landed}/pages/batch={batch_id}")
-        postings.write.mode("overwrite").parquet(f"{landed}/postings/batch={batch_id}")
-        starts_new = batch.groupBy("run_id").agg(F.min("fetched_at").alias("s"))
+        I.compact_pages(batch).write.mode("overwrite").parquet(f"{landed}/pages/batch={batch_id}")
+        I.run_starts(batch).write.mode("overwrite").parquet(f"{landed}/starts/batch={batch_id}")
         all_pages = _read_batches(spark, f"{landed}/pages", batch_id)
-        all_postings = _read_batches(spark, f"{landed}/postings", batch_id)
-        starts = all_pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_start"))
-        touched = starts.join(starts_new.select("run_id"), "run_id", "left_semi")
-        first = touched.agg(F.min("run_start")).collect()[0][0]
+        starts = (_read_batches(spark, f"{landed}/starts", batch_id)
+                  .groupBy("run_id").agg(F.min("run_start").alias("run_start")))
+        touched = (_read_batches(spark, f"{landed}/starts", batch_id, only=batch_id)
+                   .select("run_id").dropDuplicates())
+        first = starts.join(touched, "run_id", "left_semi").agg(F.min("run_start")).first()[0]
         if first is None:
             return
+        # Runs are few (one row each); their order is the history's order.
         order = starts.where(F.col("run_start") >= F.lit(first)).orderBy(
             "run_start", "run_id").collect()
         stored = read_table(spark, root, "stored_jobs").select("id", "title", "company", "url",
@@ -62,10 +62,9 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         history = stored.unionByName(history_rows(earlier_new))
         results = []
         for run in order:
-            rp = all_pages.where(F.col("run_id") == run.run_id)
-            rq = all_postings.where(F.col("run_id") == run.run_id)
+            items = I.read_pages(all_pages.where(F.col("run_id") == run.run_id))
             rs = spark.createDataFrame([(run.run_id, run.run_start)], "run_id string, run_start timestamp")
-            out = I.outcomes_from(rp, rq, rs, history, exclusions, rules).select(
+            out = I.classify_outcomes(items, rs, history, exclusions, rules).select(
                 "run_id", "seq", "title", "company", "apply_link", "outcome", "run_start")
             out = out.persist()
             out.count()
@@ -88,9 +87,11 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
     return outcomes.current()
 
 
-def _read_batches(spark: SparkSession, path: str, upto: int) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, upto: int,
+                  only: int | None = None) -> DataFrame:
     df = spark.read.parquet(path)
-    return df.where(F.col("batch") <= upto).drop("batch")
+    df = df.where(F.col("batch") <= upto) if only is None else df.where(F.col("batch") == only)
+    return df.drop("batch")
 
 
 def ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
