@@ -12,8 +12,16 @@ HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    """The statement for ``name``; ``{structured_postings}`` and
+    ``{ingest_run}`` stand for those shared statements."""
+    text = (HERE / f"{name}.sql").read_text()
+    if "{structured_postings}" in text:
+        text = text.replace("{structured_postings}",
+                            (HERE / "_structured_postings.sql").read_text())
+    if "{ingest_run}" in text:
+        text = text.replace("{ingest_run}", (HERE / "ingest_run.sql").read_text())
+    return text
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
