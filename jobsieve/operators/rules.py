@@ -47,15 +47,17 @@ def rule_book(rules: DataFrame) -> dict[str, list[Rule]]:
     hit = _BOOKS.get(id(rules))
     if hit is not None and hit[0] is rules:
         return hit[1]
+    # A single-stage read: copies are removed here, after the size check,
+    # so the read needs no shuffle.
     rows = (rules.select("ruleset", "priority", "term", "mode", "normalize", "reason")
-            .dropDuplicates().limit(MAX_RULES + 1).collect())
+            .limit(MAX_RULES + 1).collect())
     if len(rows) > MAX_RULES:
         raise ValueError(f"rules table has more than {MAX_RULES} rules")
     book: dict[str, list[Rule]] = {}
-    for r in rows:
-        book.setdefault(r.ruleset, []).append(
-            Rule(r.priority if r.priority is not None else 1 << 30, r.term or "",
-                 (r.mode or "substring"), bool(r.normalize), r.reason))
+    for ruleset, priority, term, mode, normalize, reason in dict.fromkeys(map(tuple, rows)):
+        book.setdefault(ruleset, []).append(
+            Rule(priority if priority is not None else 1 << 30, term or "",
+                 mode or "substring", bool(normalize), reason))
     for v in book.values():
         v.sort(key=lambda r: (r.priority, len(r.term), r.term))
     _BOOKS[id(rules)] = (rules, book)

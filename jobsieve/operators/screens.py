@@ -42,12 +42,11 @@ def exclusion_term_list(exclusions: DataFrame, trim: bool = False) -> list[str]:
     act = active_exclusions(exclusions)
     name = lower_strip("company_name") if trim else F.lower("company_name")
     parent = lower_strip("parent_company") if trim else F.lower("parent_company")
-    terms_df = act.select(name.alias("t")).unionByName(act.select(parent.alias("t"))) \
-        .where(F.col("t").isNotNull() & (F.col("t") != "")).dropDuplicates()
-    rows = terms_df.limit(R.MAX_RULES + 1).collect()
+    rows = act.select(name.alias("n"), parent.alias("p")).limit(R.MAX_RULES + 1).collect()
     if len(rows) > R.MAX_RULES:
-        raise ValueError(f"more than {R.MAX_RULES} active exclusion terms")
-    return sorted((r.t for r in rows), key=lambda t: (len(t), t))
+        raise ValueError(f"more than {R.MAX_RULES} active exclusion rows")
+    found = {t for r in rows for t in (r.n, r.p) if t}
+    return sorted(found, key=lambda t: (len(t), t))
 
 
 def screen_urls(df: DataFrame, rules: DataFrame, link: str = "link") -> DataFrame:
