@@ -12,14 +12,16 @@ HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The statement for ``name``; ``{structured_postings}``, ``{board_items}``
-    and ``{ingest_run}`` stand for those shared statements."""
+    """The statement for ``name``; ``{structured_postings}``, ``{board_items}``,
+    ``{web_results}`` and ``{ingest_run}`` stand for those shared statements."""
     text = (HERE / f"{name}.sql").read_text()
     if "{structured_postings}" in text:
         text = text.replace("{structured_postings}",
                             (HERE / "_structured_postings.sql").read_text())
     if "{board_items}" in text:
         text = text.replace("{board_items}", (HERE / "_board_items.sql").read_text())
+    if "{web_results}" in text:
+        text = text.replace("{web_results}", (HERE / "_web_results.sql").read_text())
     if "{ingest_run}" in text:
         text = text.replace("{ingest_run}", (HERE / "ingest_run.sql").read_text())
     return text
