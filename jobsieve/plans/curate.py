@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.functions import derive as DV
@@ -136,35 +136,63 @@ def exclusions_by_reason(curated: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- web results
 
-CITY_LIMIT = 5000
-
-
-def city_names(stored_jobs: DataFrame) -> list[str]:
-    """Known city names, lower-cased, from the stored job locations ("City, ST")."""
-    cities = (stored_jobs.select(F.lower(F.trim(F.substring_index("location", ",", 1))).alias("c"))
-              .where(F.col("c").rlike("^[a-z][a-z .'-]{2,}$")).dropDuplicates()
-              .limit(CITY_LIMIT + 1).collect())
-    if len(cities) > CITY_LIMIT:
-        raise ValueError("too many distinct city names for the location pattern")
-    return sorted((r.c for r in cities), key=lambda c: (-len(c), c))
+def city_table(stored_jobs: DataFrame) -> DataFrame:
+    """Distinct known city names, lower-cased, from stored locations ("City, ST"),
+    with their word count. Grows with the data, so it is joined, never collected."""
+    city = F.lower(F.trim(F.substring_index("location", ",", 1)))
+    return (stored_jobs.select(city.alias("city"))
+            .where(F.col("city").rlike("^[a-z][a-z .'-]{2,}$")).dropDuplicates()
+            .select("city", F.size(F.split("city", " ")).alias("words")))
 
 
 # "in" / "at" / "located in" as whole words, then a short "place, st" phrase.
 PLACE_AFTER_WORD = r"(?i)\b(?:located in|in|at)\s+([a-z][a-z .'-]{1,40}?,\s*[a-z]{2})\b"
 
-
-def infer_location(title, snippet, search_location, cities: list[str]):
-    """Location of a web result: the place after in/at, else the leftmost known
-    city, else the search location."""
-    text = F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(snippet, F.lit(""))))
+# Words as city names spell them: a letter, then letters, dots, apostrophes or hyphens.
+CITY_WORD = r"[a-z][a-z.'-]*"
+
+
+def result_text(title, snippet) -> Column:
+    return F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(snippet, F.lit(""))))
+
+
+def leftmost_city(results: DataFrame, key: str, text: Column, cities: DataFrame) -> DataFrame:
+    """(key, city): the known city that starts at the leftmost word of the text,
+    the longest one when several start there.
+
+    Every run of up to the longest name's word count is a candidate; the
+    candidates join the city table on equality (a shuffle join, broadcast by
+    adaptive execution while the city table is small), and a grouped minimum
+    keeps the leftmost, longest match per row.
+    """
+    longest = cities.agg(F.max("words")).first()[0] or 0
+    words = results.select(F.col(key).alias("_key"),
+                           F.regexp_extract_all(text, F.lit(CITY_WORD), 0).alias("_w"))
+    grams = words.select("_key", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("_w"), F.lit(1))),
+        lambda i: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.least(F.lit(longest), F.size("_w") - i + 1), F.lit(1))),
+            lambda n: F.struct(i.alias("i"), n.alias("n"),
+                               F.array_join(F.slice("_w", i, n), " ").alias("g")))))).alias("_g"))
+    # A sentence-final dot is not part of the name: try each run with one removed too.
+    grams = grams.select("_key", "_g", F.explode(F.array_distinct(F.array(
+        F.col("_g.g"), F.regexp_replace(F.col("_g.g"), "[.]$", "")))).alias("_t"))
+    hits = grams.join(cities, F.col("_t") == F.col("city"))
+    best = hits.groupBy("_key").agg(
+        F.min(F.struct(F.col("_g.i"), (-F.col("_g.n")).alias("m"), F.col("city"))).alias("_b"))
+    return best.select(F.col("_key").alias(key), F.col("_b.city").alias("city"))
+
+
+def with_location(results: DataFrame, key: str, cities: DataFrame) -> DataFrame:
+    """Add ``location``: the place after in/at, else the leftmost known city,
+    else the search location, else 'Unknown Location'."""
+    text = result_text(F.col("title"), F.col("snippet"))
+    found = leftmost_city(results, key, text, cities).withColumnRenamed(key, "_lk")
     after = F.regexp_extract(text, PLACE_AFTER_WORD, 1)
-    out = F.when(after != "", F.trim(after))
-    if cities:
-        import re
-        pattern = r"\b(" + "|".join(re.escape(c) for c in cities) + r")\b"
-        city = F.regexp_extract(text, pattern, 1)
-        out = F.coalesce(out, F.when(city != "", city))
-    return F.coalesce(out, search_location, F.lit("Unknown Location"))
+    j = results.join(found, results[key] == found["_lk"], "left")
+    loc = F.coalesce(F.when(after != "", F.trim(after)), F.col("city"),
+                     F.col("search_location"), F.lit("Unknown Location"))
+    return j.withColumn("location", loc).drop("_lk", "city")
 
 
 def curate_web_serp(responses: DataFrame, stored_jobs: DataFrame, rules: DataFrame) -> DataFrame:
@@ -174,15 +202,13 @@ def curate_web_serp(responses: DataFrame, stored_jobs: DataFrame, rules: DataFra
     blocked_domains = R.load_rules(rules, "blocked_domains")
     employers = R.load_rules(rules, "blocked_employers")
     pay = R.terms(R.load_rules(rules, "pay_words"))
-    cities = city_names(stored_jobs)
-    w = FD.read_web_serp(responses)
+    w = with_location(FD.read_web_serp(responses), "seq", city_table(stored_jobs))
     d_idx = R.match_index(F.lower("link"), blocked_domains, mode="substring")
     w = w.select(
         "seq", "search_term", "rank", "link",
         DV.headline_title("title").alias("title"),
         DV.site_employer("source", "domain", "link", pay).alias("company"),
-        infer_location(F.col("title"), F.col("snippet"), F.col("search_location"), cities)
-        .alias("location"),
+        "location",
         SAL.salary_phrase("snippet").alias("salary"),
         F.col("snippet").alias("description"),
         d_idx.alias("_d"), DV.hourly_text("title", "snippet").alias("_hourly"))
@@ -234,10 +260,8 @@ def curate_web_serp_job(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_location_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    cities = city_names(t.stored_jobs)
-    w = FD.read_web_serp(t.feed_responses)
-    return w.select("seq", infer_location(F.col("title"), F.col("snippet"),
-                                          F.col("search_location"), cities).alias("location"))
+    w = with_location(FD.read_web_serp(t.feed_responses), "seq", city_table(t.stored_jobs))
+    return w.select("seq", "location")
 
 
 def employer_key_column(df: DataFrame) -> DataFrame:
