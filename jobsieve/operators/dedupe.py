@@ -65,12 +65,29 @@ def history_keys(stored_jobs: DataFrame) -> DataFrame:
             .dropDuplicates())
 
 
+def known_pairs(pairs: DataFrame, stored_jobs: DataFrame) -> DataFrame:
+    """The (``_pt``, ``_pc``) pairs of a batch that occur in the history.
+
+    The history is the largest table; it is never de-duplicated as a whole.
+    Its keys are joined to the batch's distinct pairs first -- an inner join
+    that adaptive execution broadcasts while the batch side is small, so the
+    history streams through without a shuffle -- and only the matches are
+    de-duplicated.
+    """
+    batch = pairs.select("_pt", "_pc").where(F.col("_pt").isNotNull() & F.col("_pc").isNotNull()) \
+        .dropDuplicates()
+    hist = stored_jobs.select(F.lower("title").alias("_tl"), F.lower("company").alias("_cl"))
+    hit = hist.join(batch, (hist["_tl"] == batch["_pt"]) & (hist["_cl"] == batch["_pc"]))
+    return hit.select("_pt", "_pc").dropDuplicates()
+
+
 def mark_known_jobs(postings: DataFrame, stored_jobs: DataFrame, flag: str = "known",
                     title: str = "title", company: str = "company") -> DataFrame:
     """Add ``flag``: the lower title and company already occur in the history."""
-    keys = history_keys(stored_jobs).withColumn("_hit", F.lit(True))
     p = postings.select("*", F.lower(title).alias("_pt"), F.lower(company).alias("_pc"))
-    joined = p.join(keys, (p["_pt"] == keys["_tl"]) & (p["_pc"] == keys["_cl"]), "left")
+    keys = known_pairs(p, stored_jobs).select(F.col("_pt").alias("_kt"), F.col("_pc").alias("_kc"),
+                                               F.lit(True).alias("_hit"))
+    joined = p.join(keys, (p["_pt"] == keys["_kt"]) & (p["_pc"] == keys["_kc"]), "left")
     return joined.select(*[p[c] for c in postings.columns],
                          F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
 
@@ -78,9 +95,9 @@ def mark_known_jobs(postings: DataFrame, stored_jobs: DataFrame, flag: str = "kn
 def drop_known_jobs(postings: DataFrame, stored_jobs: DataFrame,
                     title: str = "title", company: str = "company") -> DataFrame:
     """Drop postings whose lower, untrimmed title and company are in the history."""
-    keys = history_keys(stored_jobs)
     p = postings.select("*", F.lower(title).alias("_pt"), F.lower(company).alias("_pc"))
-    kept = p.join(keys, (p["_pt"] == keys["_tl"]) & (p["_pc"] == keys["_cl"]), "left_anti")
+    keys = known_pairs(p, stored_jobs).select(F.col("_pt").alias("_kt"), F.col("_pc").alias("_kc"))
+    kept = p.join(keys, (p["_pt"] == keys["_kt"]) & (p["_pc"] == keys["_kc"]), "left_anti")
     return kept.select(*postings.columns)
 
 

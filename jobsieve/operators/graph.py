@@ -11,17 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df
-
+from jobsieve.session import cut_lineage
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label = smallest node of its component.
@@ -31,12 +21,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("node", "attr").dropDuplicates()
     labels = nodes.select("node", F.col("node").alias("label")).dropDuplicates(["node"])
-    for _ in range(MAX_ROUNDS):
+    # Labels only decrease, so the rounds end; their number follows the
+    # longest chain of shared attributes, not the data size.
+    while True:
         attr_min = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("al"))
         pushed = edges.join(attr_min, "attr").groupBy("node").agg(F.min("al").alias("nl"))
         new = labels.join(pushed, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        new = _cut(new)
+        new = cut_lineage(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # join choice, partition coalescing and skew splitting) and ANSI-safe casts.
@@ -46,3 +46,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint below the shared checkpoint
+    folder and return a frame that reads it.
+
+    Used where a plan would otherwise recompute an expensive input in several
+    branches, or where iterations would grow the lineage; the checkpoint
+    survives the loss of executors. Without a configured folder the frame is
+    returned unchanged.
+    """
+    spark = df.sparkSession
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
