@@ -34,6 +34,48 @@ def stable_id(prefix: str, *parts) -> Column:
     return F.concat(F.lit(prefix), F.md5(F.concat(*pieces)))
 
 
+def key_of(*parts) -> Column:
+    """A join key from parts: length-prefixed and joined, null when any part is null."""
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    pieces = []
+    for c in cols:
+        t = c.cast("string")
+        pieces += [F.length(t).cast("string"), F.lit(":"), t, F.lit("|")]
+    anynull = F.lit(False)
+    for c in cols:
+        anynull = anynull | c.isNull()
+    return F.when(~anynull, F.concat(*pieces))
+
+
+def pair_with_batch(table: DataFrame, batch: DataFrame, table_key: Column, batch_key: Column,
+                    fill: dict[str, Column]) -> DataFrame:
+    """Every table row beside its batch record, plus one row per unmatched batch key.
+
+    The table is the large side and is only scanned, never shuffled: a semi
+    join against the batch's keys (the build side, which adaptive execution
+    broadcasts while the batch is small) finds the keys already stored; batch
+    keys without a stored row become placeholder rows (null ``id``, key
+    columns from ``fill``); one left join then pairs every row with its
+    record. ``table_key`` is null for rows that can never match; every batch
+    row must have a non-null ``batch_key``. Adds ``_new`` (placeholder) and
+    ``_matched`` (stored row with a record).
+    """
+    t = table.withColumn("_jk", table_key)
+    b = batch.withColumn("_bk", batch_key)
+    keys = b.select(F.col("_bk").alias("_hk"))
+    hit = (t.select("_jk").where(F.col("_jk").isNotNull())
+           .join(keys, F.col("_jk") == F.col("_hk"), "left_semi").dropDuplicates())
+    missing = b.join(hit, b["_bk"] == hit["_jk"], "left_anti")
+    placeholders = missing.select(
+        *[(fill[f.name] if f.name in fill else F.lit(None)).cast(f.dataType).alias(f.name)
+          for f in table.schema.fields], F.col("_bk").alias("_jk"))
+    universe = t.unionByName(placeholders)
+    j = universe.join(b, universe["_jk"] == b["_bk"], "left")
+    return (j.withColumn("_new", F.col("id").isNull())
+            .withColumn("_matched", F.col("id").isNotNull() & F.col("_bk").isNotNull())
+            .drop("_jk", "_bk"))
+
+
 def batch_records(records: DataFrame) -> DataFrame:
     """Export records as merge input: url = apply_link, null when ''."""
     return records.withColumn("url", F.when(F.col("apply_link") != "", F.col("apply_link")))
@@ -57,20 +99,18 @@ def upsert_jobs(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
            "parent_url": "company_website"}
     last = last_per_key(b.withColumnRenamed("title", "k_title").withColumnRenamed(
         "company", "k_company"), ["k_title", "k_company"], list(set(upd.values())))
-    j = stored.join(last, (stored["title"] == last["k_title"]) &
-                    (stored["company"] == last["k_company"]), "full_outer")
-    matched = stored["id"].isNotNull() & F.col("k_title").isNotNull()
-    new = stored["id"].isNull()
-    out = {"id": F.when(new, stable_id("j", "k_title", "k_company")).otherwise(stored["id"]),
-           "title": F.coalesce(stored["title"], F.col("k_title")),
-           "company": F.coalesce(stored["company"], F.col("k_company"))}
+    j = pair_with_batch(stored, last, key_of("title", "company"), key_of("k_title", "k_company"),
+                        {"title": F.col("k_title"), "company": F.col("k_company")})
+    matched, new = F.col("_matched"), F.col("_new")
+    out = {"id": F.when(new, stable_id("j", "k_title", "k_company")).otherwise(F.col("id")),
+           "title": F.col("title"), "company": F.col("company")}
     for col_name, src in upd.items():
-        out[col_name] = F.when(matched | new, F.col(f"b_{src}")).otherwise(stored[col_name])
-    out["date_added"] = F.when(new, as_of).otherwise(stored["date_added"])
-    out["last_updated"] = F.when(new | matched, as_of).otherwise(stored["last_updated"])
+        out[col_name] = F.when(matched | new, F.col(f"b_{src}")).otherwise(F.col(col_name))
+    out["date_added"] = F.when(new, as_of).otherwise(F.col("date_added"))
+    out["last_updated"] = F.when(new | matched, as_of).otherwise(F.col("last_updated"))
     out["action"] = F.when(new, "inserted").when(matched, "updated").otherwise("unchanged")
     rest = [c for c in stored.columns if c not in out]
-    return j.select(*[e.alias(k) for k, e in out.items()], *[stored[c] for c in rest])
+    return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
 
 def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
@@ -86,29 +126,31 @@ def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> Dat
                      F.when(F.col("location").isNull(), F.struct("file_name", "position"))
                      .alias("k_single"))
     last = last_per_key(keyed, ["k_title", "k_company", "k_location", "k_single"], cols)
-    cond = ((stored["title"] == last["k_title"]) & (stored["company"] == last["k_company"])
-            & (stored["location"] == last["k_location"]))
-    j = stored.join(last, cond, "full_outer")
-    matched = stored["id"].isNotNull() & F.col("k_title").isNotNull()
-    new = stored["id"].isNull()
+    # A record without location gets a key of its own (its file and position).
+    batch_key = F.coalesce(key_of("k_title", "k_company", "k_location"),
+                           key_of(F.lit("single"), "k_single.file_name", "k_single.position"))
+    j = pair_with_batch(stored, last, key_of("title", "company", "location"), batch_key,
+                        {"title": F.col("k_title"), "company": F.col("k_company"),
+                         "location": F.col("k_location")})
+    matched, new = F.col("_matched"), F.col("_new")
     take = matched | new
     out = {
         "id": F.when(new, stable_id("j", "k_title", "k_company", "k_location",
                                     F.col("k_single.file_name"), F.col("k_single.position")))
-        .otherwise(stored["id"]),
-        "title": F.when(take, F.col("k_title")).otherwise(stored["title"]),
-        "company": F.when(take, F.col("k_company")).otherwise(stored["company"]),
-        "location": F.when(take, F.col("k_location")).otherwise(stored["location"]),
-        "salary": F.when(take, F.col("b_salary")).otherwise(stored["salary"]),
-        "url": F.when(take, F.col("b_url")).otherwise(stored["url"]),
-        "job_details": F.when(take, F.col("b_description")).otherwise(stored["job_details"]),
-        "domain": F.when(take, F.col("b_company_domain")).otherwise(stored["domain"]),
-        "date_added": F.when(new, as_of).otherwise(stored["date_added"]),
-        "last_updated": F.when(take, as_of).otherwise(stored["last_updated"]),
+        .otherwise(F.col("id")),
+        "title": F.when(take, F.col("k_title")).otherwise(F.col("title")),
+        "company": F.when(take, F.col("k_company")).otherwise(F.col("company")),
+        "location": F.when(take, F.col("k_location")).otherwise(F.col("location")),
+        "salary": F.when(take, F.col("b_salary")).otherwise(F.col("salary")),
+        "url": F.when(take, F.col("b_url")).otherwise(F.col("url")),
+        "job_details": F.when(take, F.col("b_description")).otherwise(F.col("job_details")),
+        "domain": F.when(take, F.col("b_company_domain")).otherwise(F.col("domain")),
+        "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
+        "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
     }
     rest = [c for c in stored.columns if c not in out]
-    return j.select(*[e.alias(k) for k, e in out.items()], *[stored[c] for c in rest])
+    return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
 
 def upsert_jobs_replace(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
@@ -119,33 +161,32 @@ def upsert_jobs_replace(stored: DataFrame, records: DataFrame, as_of) -> DataFra
     cols = ["location", "salary", "url", "description", "company_domain", "company_website"]
     last = last_per_key(b.withColumnRenamed("title", "k_title").withColumnRenamed(
         "company", "k_company"), ["k_title", "k_company"], cols)
-    j = stored.join(last, (stored["title"] == last["k_title"]) &
-                    (stored["company"] == last["k_company"]), "full_outer")
-    matched = stored["id"].isNotNull() & F.col("k_title").isNotNull()
-    new = stored["id"].isNull()
+    j = pair_with_batch(stored, last, key_of("title", "company"), key_of("k_title", "k_company"),
+                        {"title": F.col("k_title"), "company": F.col("k_company")})
+    matched, new = F.col("_matched"), F.col("_new")
     take = matched | new
     out = {
-        "id": F.when(new, stable_id("j", "k_title", "k_company")).otherwise(stored["id"]),
-        "title": F.coalesce(stored["title"], F.col("k_title")),
-        "company": F.coalesce(stored["company"], F.col("k_company")),
-        "location": F.when(take, F.col("b_location")).otherwise(stored["location"]),
-        "salary": F.when(take, F.col("b_salary")).otherwise(stored["salary"]),
-        "url": F.when(take, F.col("b_url")).otherwise(stored["url"]),
-        "job_details": F.when(take, F.col("b_description")).otherwise(stored["job_details"]),
-        "domain": F.when(take, F.col("b_company_domain")).otherwise(stored["domain"]),
-        "parent_url": F.when(take, F.col("b_company_website")).otherwise(stored["parent_url"]),
-        "date_added": F.when(take, as_of).otherwise(stored["date_added"]),
-        "last_updated": F.when(take, as_of).otherwise(stored["last_updated"]),
+        "id": F.when(new, stable_id("j", "k_title", "k_company")).otherwise(F.col("id")),
+        "title": F.col("title"),
+        "company": F.col("company"),
+        "location": F.when(take, F.col("b_location")).otherwise(F.col("location")),
+        "salary": F.when(take, F.col("b_salary")).otherwise(F.col("salary")),
+        "url": F.when(take, F.col("b_url")).otherwise(F.col("url")),
+        "job_details": F.when(take, F.col("b_description")).otherwise(F.col("job_details")),
+        "domain": F.when(take, F.col("b_company_domain")).otherwise(F.col("domain")),
+        "parent_url": F.when(take, F.col("b_company_website")).otherwise(F.col("parent_url")),
+        "date_added": F.when(take, as_of).otherwise(F.col("date_added")),
+        "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "contacts_last_viewed": F.when(take, F.lit(None).cast("timestamp"))
-        .otherwise(stored["contacts_last_viewed"]),
+        .otherwise(F.col("contacts_last_viewed")),
         "action": F.when(new, "inserted").when(matched, "replaced").otherwise("unchanged"),
     }
     blank = ["parent_company", "contact_name", "contact_title", "email", "linkedin",
              "company_size", "job_board_date_added"]
     for c in blank:
-        out[c] = F.when(take, F.lit(None).cast("string")).otherwise(stored[c])
+        out[c] = F.when(take, F.lit(None).cast("string")).otherwise(F.col(c))
     rest = [c for c in stored.columns if c not in out]
-    return j.select(*[e.alias(k) for k, e in out.items()], *[stored[c] for c in rest])
+    return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
 
 def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFrame:
@@ -156,26 +197,25 @@ def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFram
     b = b.withColumn("k_url", strip_ws("url"))
     cols = ["title", "company", "location", "salary", "description", "company_domain"]
     last = last_per_key(b, ["k_url"], cols)
-    s = stored.withColumn("_url", strip_ws("url"))
-    j = s.join(last, s["_url"] == last["k_url"], "full_outer")
-    matched = s["id"].isNotNull() & F.col("k_url").isNotNull()
-    new = s["id"].isNull()
+    j = pair_with_batch(stored, last, key_of(strip_ws("url")), key_of("k_url"),
+                        {"url": F.col("k_url")})
+    matched, new = F.col("_matched"), F.col("_new")
     take = matched | new
     out = {
-        "id": F.when(new, stable_id("j", "k_url")).otherwise(s["id"]),
-        "url": F.when(new, F.col("k_url")).otherwise(s["url"]),
-        "title": F.when(take, F.col("b_title")).otherwise(s["title"]),
-        "company": F.when(take, F.col("b_company")).otherwise(s["company"]),
-        "location": F.when(take, F.col("b_location")).otherwise(s["location"]),
-        "salary": F.when(take, F.col("b_salary")).otherwise(s["salary"]),
-        "job_details": F.when(take, F.col("b_description")).otherwise(s["job_details"]),
-        "domain": F.when(take, F.col("b_company_domain")).otherwise(s["domain"]),
-        "date_added": F.when(new, as_of).otherwise(s["date_added"]),
-        "last_updated": F.when(take, as_of).otherwise(s["last_updated"]),
+        "id": F.when(new, stable_id("j", "k_url")).otherwise(F.col("id")),
+        "url": F.col("url"),
+        "title": F.when(take, F.col("b_title")).otherwise(F.col("title")),
+        "company": F.when(take, F.col("b_company")).otherwise(F.col("company")),
+        "location": F.when(take, F.col("b_location")).otherwise(F.col("location")),
+        "salary": F.when(take, F.col("b_salary")).otherwise(F.col("salary")),
+        "job_details": F.when(take, F.col("b_description")).otherwise(F.col("job_details")),
+        "domain": F.when(take, F.col("b_company_domain")).otherwise(F.col("domain")),
+        "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
+        "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
     }
     rest = [c for c in stored.columns if c not in out]
-    return j.select(*[e.alias(k) for k, e in out.items()], *[s[c] for c in rest])
+    return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
 
 def first_url_flags(batch: DataFrame, stored: DataFrame, flag: str = "url_taken") -> DataFrame:
@@ -286,21 +326,20 @@ def upsert_contacts(candidates: DataFrame, jobs: DataFrame, contacts: DataFrame,
         name.alias("name"), F.col("position").alias("title")).alias("r"))
     last = pairs.groupBy(F.col("job_id").alias("k_job"), F.col("email").alias("k_email")).agg(
         F.max("r").alias("r"))
-    m = contacts.join(last, (contacts["job_id"] == last["k_job"]) &
-                      (contacts["email"] == last["k_email"]), "full_outer")
-    matched = contacts["id"].isNotNull() & F.col("k_job").isNotNull()
-    new = contacts["id"].isNull()
+    m = pair_with_batch(contacts, last, key_of("job_id", "email"), key_of("k_job", "k_email"),
+                        {"job_id": F.col("k_job"), "email": F.col("k_email")})
+    matched, new = F.col("_matched"), F.col("_new")
     take = matched | new
     out = {
-        "id": F.when(new, stable_id("c", "k_job", "k_email")).otherwise(contacts["id"]),
-        "job_id": F.coalesce(contacts["job_id"], F.col("k_job")),
-        "email": F.coalesce(contacts["email"], F.col("k_email")),
-        "name": F.when(take, F.col("r.name")).otherwise(contacts["name"]),
-        "title": F.when(take, F.col("r.title")).otherwise(contacts["title"]),
-        "date_added": F.when(new, as_of).otherwise(contacts["date_added"]),
-        "last_updated": F.when(take, as_of).otherwise(contacts["last_updated"]),
-        "company": F.when(new, F.col("r.company")).otherwise(contacts["company"]),
-        "domain": contacts["domain"],
+        "id": F.when(new, stable_id("c", "k_job", "k_email")).otherwise(F.col("id")),
+        "job_id": F.col("job_id"),
+        "email": F.col("email"),
+        "name": F.when(take, F.col("r.name")).otherwise(F.col("name")),
+        "title": F.when(take, F.col("r.title")).otherwise(F.col("title")),
+        "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
+        "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
+        "company": F.when(new, F.col("r.company")).otherwise(F.col("company")),
+        "domain": F.col("domain"),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
     }
     return m.select(*[e.alias(k) for k, e in out.items()])

@@ -13,7 +13,8 @@ HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """The statement for ``name``; ``{structured_postings}``, ``{board_items}``,
-    ``{web_results}``, ``{enrich_websites}`` and ``{ingest_run}`` stand for those shared statements."""
+    ``{web_results}``, ``{enrich_websites}``, ``{export_records}`` and
+    ``{ingest_run}`` stand for those shared statements."""
     text = (HERE / f"{name}.sql").read_text()
     if "{structured_postings}" in text:
         text = text.replace("{structured_postings}",
@@ -24,6 +25,8 @@ def reference_sql(name: str) -> str:
         text = text.replace("{web_results}", (HERE / "_web_results.sql").read_text())
     if "{enrich_websites}" in text:
         text = text.replace("{enrich_websites}", (HERE / "enrich_websites.sql").read_text())
+    if "{export_records}" in text:
+        text = text.replace("{export_records}", (HERE / "_export_records.sql").read_text())
     if "{ingest_run}" in text:
         text = text.replace("{ingest_run}", (HERE / "ingest_run.sql").read_text())
     return text
