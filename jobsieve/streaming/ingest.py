@@ -5,7 +5,8 @@ reduced to the posting fields), finds the runs it touched and re-runs, in order
 earliest touched one onward. Each run is checked against the stored jobs
 plus the postings that earlier runs marked new (added at their run's start),
 so a row that lands late still belongs to its own run and the final outcome
-table equals running the batch job run after run. Exclusions are re-read in
+table equals running the batch job run after run. Each batch also writes the
+run summaries and the jobs table with every new posting merged in. Exclusions are re-read in
 every batch. Outputs are versioned by batch id, so replays and restarts give
 the same rows.
 """
@@ -80,6 +81,12 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
             F.min("run_start").alias("run_start"), F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("outcome") == "new").alias("new"))
         runs.merge(summary, batch_id)
+        # The jobs table after this batch: the stored jobs plus every posting a
+        # run marked new. A new posting's key is absent from the history it was
+        # checked against, so merging it is an insert.
+        added = outcomes.current().where(F.col("outcome") == "new")
+        jobs = stored.unionByName(history_rows(added))
+        jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/v={batch_id}")
         for r in results:
             r.unpersist()
 
