@@ -38,7 +38,8 @@ def norm(v):
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
+        # A struct from DuckDB: its values in field order, like a Spark Row.
+        return tuple(norm(x) for x in v.values())
     return v
 
 
