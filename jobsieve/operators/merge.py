@@ -220,8 +220,12 @@ def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFram
 
 def first_url_flags(batch: DataFrame, stored: DataFrame, flag: str = "url_taken") -> DataFrame:
     """Add ``flag``: the url equals a stored url or the url of an earlier record."""
-    stored_urls = stored.select(F.col("url").alias("_su")).where(F.col("_su").isNotNull()) \
-        .dropDuplicates().withColumn("_in_stored", F.lit(True))
+    # Stored urls are looked up only for the batch's urls (the batch is the
+    # build side), so the stored table is scanned, not de-duplicated whole.
+    batch_urls = batch.select(F.col("url").alias("_bu")).where(F.col("_bu").isNotNull())
+    stored_urls = (stored.select(F.col("url").alias("_su")).where(F.col("_su").isNotNull())
+                   .join(batch_urls, F.col("_su") == F.col("_bu"), "left_semi")
+                   .dropDuplicates().withColumn("_in_stored", F.lit(True)))
     firsts = batch.where(F.col("url").isNotNull()).groupBy(F.col("url").alias("_fu")).agg(
         F.min(F.struct("file_name", "position")).alias("_first"))
     b = batch.join(stored_urls, batch["url"] == stored_urls["_su"], "left") \
@@ -269,8 +273,11 @@ def repair_url_collisions(records: DataFrame, stored: DataFrame, as_of) -> DataF
 def assign_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Stable job ids (stored id when the exact key exists) passed to each contact."""
     b = records.where(filled("title") & filled("company"))
-    existing = stored.groupBy(F.col("title").alias("_t"), F.col("company").alias("_c")).agg(
-        F.min("id").alias("_id"))
+    keys = b.select(F.col("title").alias("_bt"), F.col("company").alias("_bc"))
+    existing = (stored.select(F.col("title").alias("_t"), F.col("company").alias("_c"), "id")
+                .join(keys, (F.col("_t") == F.col("_bt")) & (F.col("_c") == F.col("_bc")),
+                      "left_semi")
+                .groupBy("_t", "_c").agg(F.min("id").alias("_id")))
     j = b.join(existing, (b["title"] == existing["_t"]) & (b["company"] == existing["_c"]), "left")
     j = j.withColumn("existing", F.col("_id").isNotNull()).withColumn(
         "job_id", F.coalesce(F.col("_id"), stable_id("j", "title", "company")))

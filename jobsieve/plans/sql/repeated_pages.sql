@@ -20,8 +20,9 @@ k AS (
     END AS first_key
   FROM f),
 base AS (
-  SELECT run_id, feed, search_term, search_location, arg_min(first_key, response_seq) AS base_key
-  FROM k WHERE page = 1 GROUP BY ALL)
+  SELECT run_id, feed, search_term, search_location, first_key AS base_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, feed, search_term, search_location ORDER BY response_seq) AS rn
+    FROM k WHERE page = 1) WHERE rn = 1)
 SELECT k.response_seq, k.page, k.first_key,
        coalesce(k.first_key IS NOT NULL AND b.base_key IS NOT NULL AND k.first_key = b.base_key, false) AS repeated
 FROM k LEFT JOIN base b ON b.run_id IS NOT DISTINCT FROM k.run_id AND b.feed = k.feed

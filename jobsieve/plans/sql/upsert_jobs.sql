@@ -1,10 +1,9 @@
 -- The next jobs table after merging exported records on exact (title, company).
 WITH b AS ({export_records}),
 k AS (
-  SELECT title, company,
-         arg_max(location, (file_name, position)) AS location, arg_max(salary, (file_name, position)) AS salary,
-         arg_max(url, (file_name, position)) AS url
-  FROM b WHERE title IS NOT NULL AND company IS NOT NULL GROUP BY title, company),
+  SELECT title, company, location, salary, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY title, company ORDER BY file_name DESC, position DESC) AS rn
+    FROM b WHERE title IS NOT NULL AND company IS NOT NULL) WHERE rn = 1),
 a AS (SELECT max(last_updated) AS t FROM stored_jobs)
 SELECT s.id, s.title, s.company,
        CASE WHEN k.title IS NOT NULL THEN k.location ELSE s.location END AS location,
