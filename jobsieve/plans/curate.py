@@ -19,6 +19,7 @@ from jobsieve.operators import rules as R
 from jobsieve.operators.dedupe import flag_later_copies, mark_known_jobs, posting_key
 from jobsieve.operators.screens import pay_word_flag
 from jobsieve.sources import feeds as FD
+from jobsieve.session import cut_lineage
 from jobsieve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,9 @@ def curate_board(responses: DataFrame, rules: DataFrame,
              .when(site, "excluded_site").when(DV.hourly_pay_text("salary_text"), "hourly"))
     reason = (F.when(t_idx.isNotNull(), _first(t_idx, titles))
               .when(e_idx.isNotNull(), _first(e_idx, employers)))
-    b = b.withColumn("outcome", early).withColumn("reason", reason)
+    # Both the screened rows and the duplicate check read these items: take
+    # them from a checkpoint instead of parsing the bodies twice.
+    b = cut_lineage(b.withColumn("outcome", early).withColumn("reason", reason))
     passing = flag_later_copies(b.where(F.col("outcome").isNull()), posting_key(), "_dup")
     passing = passing.withColumn("outcome", F.when(F.col("_dup"), "duplicate")
                                  .otherwise("kept")).drop("_dup")
@@ -128,10 +131,17 @@ def curate_jobs_serp(responses: DataFrame, stored_jobs: DataFrame, rules: DataFr
 
 def exclusions_by_reason(curated: DataFrame) -> DataFrame:
     """Excluded postings per (term, reason), per reason and overall."""
-    c = curated.where(F.col("reason").isNotNull()).withColumn(
-        "search_term", F.coalesce(F.col("search_term"), F.lit("")))
-    g = c.rollup("reason", "search_term").agg(F.count(F.lit(1)).alias("count"))
-    return g.select("search_term", "reason", "count")
+    c = curated.where(F.col("reason").isNotNull()).select(
+        F.coalesce(F.col("search_term"), F.lit("")).alias("search_term"), "reason")
+    c = cut_lineage(c)
+    g = (c.rollup("reason", "search_term").agg(F.count(F.lit(1)).alias("count"))
+         .where(F.col("reason").isNotNull()))
+    # The grand total is a global aggregate, so it has a row (0) even when
+    # nothing was excluded.
+    total = c.agg(F.count(F.lit(1)).alias("count")).select(
+        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("search_term"),
+        "count")
+    return g.unionByName(total).select("search_term", "reason", "count")
 
 
 # ---------------------------------------------------------------- web results
