@@ -14,7 +14,7 @@ HERE = Path(__file__).parent
 def reference_sql(name: str) -> str:
     """The statement for ``name``; ``{structured_postings}``, ``{board_items}``,
     ``{web_results}``, ``{enrich_websites}``, ``{export_records}``,
-    ``{jobs_serp_curated}`` and ``{ingest_run}`` stand for those shared statements."""
+    ``{jobs_serp_curated}``, ``{all_feed_postings}`` and ``{ingest_run}`` stand for those shared statements."""
     text = (HERE / f"{name}.sql").read_text()
     if "{structured_postings}" in text:
         text = text.replace("{structured_postings}",
@@ -29,6 +29,8 @@ def reference_sql(name: str) -> str:
         text = text.replace("{export_records}", (HERE / "_export_records.sql").read_text())
     if "{jobs_serp_curated}" in text:
         text = text.replace("{jobs_serp_curated}", (HERE / "_jobs_serp_curated.sql").read_text())
+    if "{all_feed_postings}" in text:
+        text = text.replace("{all_feed_postings}", (HERE / "_all_feed_postings.sql").read_text())
     if "{ingest_run}" in text:
         text = text.replace("{ingest_run}", (HERE / "ingest_run.sql").read_text())
     return text
