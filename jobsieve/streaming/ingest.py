@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.merge import stable_id
 from jobsieve.plans import ingest as I
+from jobsieve.session import cut_lineage
 from jobsieve.sources.tables import read_table, table_path
 from jobsieve.streaming.common import SnapshotTable, run_available, stream_table, work_dir
 
@@ -67,8 +68,9 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
             rs = spark.createDataFrame([(run.run_id, run.run_start)], "run_id string, run_start timestamp")
             out = I.classify_outcomes(items, rs, history, exclusions, rules).select(
                 "run_id", "seq", "title", "company", "apply_link", "outcome", "run_start")
-            out = out.persist()
-            out.count()
+            # A checkpoint, not a cache: the next run's history reads it as a
+            # plain scan, so plans stay shallow however many runs a batch redoes.
+            out = cut_lineage(out)
             results.append(out)
             history = history.unionByName(history_rows(out.where(F.col("outcome") == "new")))
         recomputed = results[0]
@@ -87,8 +89,6 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         added = outcomes.current().where(F.col("outcome") == "new")
         jobs = stored.unionByName(history_rows(added))
         jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/v={batch_id}")
-        for r in results:
-            r.unpersist()
 
     run_available(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return outcomes.current()
