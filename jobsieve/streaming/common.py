@@ -75,6 +75,34 @@ class SnapshotTable:
         nxt.write.mode("overwrite").parquet(f"{self.path}/v={version}")
 
 
+class RunTable:
+    """A result table partitioned by ``run_id``.
+
+    ``write`` replaces the partitions of the runs it holds and leaves every
+    other run alone (dynamic partition overwrite), so a micro-batch writes
+    only the runs it redid and a replayed batch rewrites the same partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(conf).exists(p)
+
+    def current(self) -> DataFrame:
+        cols = [c.split(" ")[0] for c in self.schema.split(", ")]
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
+
+    def write(self, df: DataFrame) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.path))
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream with ``trigger(availableNow=True)`` and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

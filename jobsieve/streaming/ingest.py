@@ -1,14 +1,15 @@
 """The scheduled run as a stream: landed structured responses, run by run.
 
 Each micro-batch stores the compact pages it brings (bodies parsed once,
-reduced to the posting fields), finds the runs it touched and re-runs, in order of run start, every run from the
-earliest touched one onward. Each run is checked against the stored jobs
-plus the postings that earlier runs marked new (added at their run's start),
-so a row that lands late still belongs to its own run and the final outcome
-table equals running the batch job run after run. Each batch also writes the
-run summaries and the jobs table with every new posting merged in. Exclusions are re-read in
-every batch. Outputs are versioned by batch id, so replays and restarts give
-the same rows.
+reduced to the posting fields), finds the runs it touched and re-runs, in
+order of run start, every run from the earliest touched one onward. Each run
+is checked against the stored jobs plus the postings that earlier runs marked
+new (added at their run's start), so a row that lands late still belongs to
+its own run and the final outcome table equals running the batch job run
+after run. Outputs are partitioned by run and each batch rewrites only the
+runs it redid: the outcomes, the run summaries and the jobs it added (the
+jobs table is the stored jobs plus these). Exclusions are re-read in every
+batch. Replays and restarts give the same rows.
 """
 
 from __future__ import annotations
@@ -20,24 +21,26 @@ from jobsieve.operators.merge import stable_id
 from jobsieve.plans import ingest as I
 from jobsieve.session import cut_lineage
 from jobsieve.sources.tables import read_table, table_path
-from jobsieve.streaming.common import SnapshotTable, run_available, stream_table, work_dir
+from jobsieve.streaming.common import RunTable, run_available, stream_table, work_dir
 
 OUTCOME = ("run_id string, seq bigint, title string, company string, apply_link string, "
            "outcome string, run_start timestamp")
 RUNS = "run_id string, run_start timestamp, processed bigint, new bigint"
+ADDED = "id string, title string, company string, url string, date_added timestamp, run_id string"
 
 
-def history_rows(new_postings: DataFrame) -> DataFrame:
-    """New postings in the shape the history checks read."""
+def history_rows(new_postings: DataFrame, keep: tuple = ()) -> DataFrame:
+    """New postings in the shape the history checks read (plus ``keep``)."""
     return new_postings.select(stable_id("j", "title", "company").alias("id"), "title", "company",
                                F.col("apply_link").alias("url"),
-                               F.col("run_start").alias("date_added"))
+                               F.col("run_start").alias("date_added"), *keep)
 
 
 def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    outcomes = SnapshotTable(spark, f"{out_dir}/outcomes", ["run_id", "seq"], OUTCOME)
-    runs = SnapshotTable(spark, f"{out_dir}/runs", ["run_id"], RUNS)
+    outcomes = RunTable(spark, f"{out_dir}/outcomes", OUTCOME)
+    runs = RunTable(spark, f"{out_dir}/runs", RUNS)
+    added_jobs = RunTable(spark, f"{out_dir}/jobs_added", ADDED)
     landed = f"{out_dir}/landed"
     stream = stream_table(spark, source, "feed_responses", max_files_per_trigger)
 
@@ -59,7 +62,9 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
                                                               "date_added")
         exclusions = read_table(spark, root, "exclusions")
         rules = read_table(spark, root, "screen_rules")
-        prior = outcomes.current(before=batch_id)
+        # Runs before ``first`` are not rewritten by this batch, so their
+        # outcomes can be read even when a failed attempt of it left others.
+        prior = outcomes.current()
         earlier_new = prior.where((F.col("outcome") == "new") & (F.col("run_start") < F.lit(first)))
         history = stored.unionByName(history_rows(earlier_new))
         results = []
@@ -76,19 +81,16 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         recomputed = results[0]
         for r in results[1:]:
             recomputed = recomputed.unionByName(r)
-        redone = spark.createDataFrame([(r.run_id,) for r in order], "run_id string")
-        stale = prior.join(redone, "run_id", "left_semi").select("run_id", "seq")
-        outcomes.merge(recomputed, batch_id, drop_keys=stale)
+        outcomes.write(recomputed)
         summary = recomputed.groupBy("run_id").agg(
             F.min("run_start").alias("run_start"), F.count(F.lit(1)).alias("processed"),
             F.count_if(F.col("outcome") == "new").alias("new"))
-        runs.merge(summary, batch_id)
-        # The jobs table after this batch: the stored jobs plus every posting a
-        # run marked new. A new posting's key is absent from the history it was
-        # checked against, so merging it is an insert.
-        added = outcomes.current().where(F.col("outcome") == "new")
-        jobs = stored.unionByName(history_rows(added))
-        jobs.write.mode("overwrite").parquet(f"{out_dir}/jobs/v={batch_id}")
+        runs.write(summary)
+        # The jobs table is the stored jobs plus these rows: a new posting's key
+        # is absent from the history it was checked against, so its merge is an
+        # insert, written with its run.
+        new_jobs = recomputed.where(F.col("outcome") == "new")
+        added_jobs.write(history_rows(new_jobs, keep=("run_id",)))
 
     run_available(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return outcomes.current()

@@ -7,7 +7,6 @@ several micro-batches and a resume from the checkpoint are all exercised.
 
 import os
 import tempfile
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -76,9 +75,9 @@ def test_stream_equals_run_by_run_with_resume(spark, sf001):
     assert got == run_by_run(spark, sf001)
 
     new = sum(1 for r in got if r[5] == "new")
-    stored = read_table(spark, sf001, "stored_jobs").count()
-    latest = max(int(p.name[2:]) for p in Path(out, "jobs").iterdir())
-    assert spark.read.parquet(f"{out}/jobs/v={latest}").count() == stored + new
+    added = spark.read.parquet(f"{out}/jobs_added")
+    assert added.count() == new
+    assert added.select("id").distinct().count() == added.count()
 
     again = run_ingest_stream(spark, source, sf001, out, max_files_per_trigger=1)
     assert sorted((tuple(r[c] for c in COLS) for r in again.collect()), key=repr) == got
