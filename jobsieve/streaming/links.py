@@ -6,7 +6,10 @@ postings count as seen too, that is when its immediate predecessor for the
 link is older than the horizon. The result depends only on the data, not on
 arrival order: each micro-batch re-decides the links it touches, using the
 seen-link state of earlier batches. State older than the horizon plus the
-allowed lateness is dropped.
+allowed lateness is dropped, so the result is exact for rows that land at
+most ``lateness_days`` after the newest row seen. Decisions are an
+append-only log, one partition per micro-batch; the kept postings are the
+latest decision of each posting.
 """
 
 from __future__ import annotations
@@ -15,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import strip_ws
+from jobsieve.session import cut_lineage
 from jobsieve.sources import feeds as FD
 from jobsieve.sources.tables import table_path
 from jobsieve.streaming.common import SnapshotTable, run_available, stream_table, work_dir
 
 HORIZON_DAYS = 15
 SEEN = "seq bigint, link string, fetched_at timestamp"
-KEPT = "seq bigint, link string, fetched_at timestamp"
+DECISION = "seq bigint, link string, fetched_at timestamp, kept boolean, batch int"
 
 
 def decide_links(rows: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -44,35 +48,47 @@ def posting_links(responses: DataFrame) -> DataFrame:
     return p.select("seq", strip_ws("apply_link").alias("link"), "fetched_at")
 
 
+def kept_postings(spark: SparkSession, decisions_path: str) -> DataFrame:
+    """The kept postings: the latest decision (by batch) of every posting."""
+    d = spark.read.schema(DECISION).parquet(decisions_path)
+    latest = d.groupBy("seq").agg(
+        F.max_by(F.struct("link", "fetched_at", "kept"), "batch").alias("r"))
+    return latest.where("r.kept").select("seq", "r.link", "r.fetched_at")
+
+
 def run_dedupe_stream(spark: SparkSession, source: str, out_dir: str,
                       lateness_days: int = 60, horizon_days: int = HORIZON_DAYS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the stream to the end of what has landed and return the kept postings.
+
+    Each micro-batch writes only the decisions it made (its own partition of
+    the decision log, replaced on replay) and the seen-link state, which is
+    cut to the horizon plus the allowed lateness.
+    """
     seen = SnapshotTable(spark, f"{out_dir}/seen", ["seq"], SEEN)
-    kept = SnapshotTable(spark, f"{out_dir}/kept", ["seq"], KEPT)
+    decisions = f"{out_dir}/decisions"
     postings = posting_links(stream_table(spark, source, "feed_responses", max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["seq"]).persist()
+        batch = cut_lineage(batch.dropDuplicates(["seq"]))
         prior = seen.current(before=batch_id)
         with_link = batch.where(F.col("link") != "")
         links = with_link.select("link").dropDuplicates()
         touched = prior.join(links, "link", "left_semi").unionByName(with_link) \
             .dropDuplicates(["seq"])
-        decided = decide_links(touched, horizon_days).persist()
-        kept_rows = decided.where("kept").drop("kept").unionByName(batch.where(F.col("link") == ""))
-        dropped = decided.where(~F.col("kept")).select("seq")
-        kept.merge(kept_rows, batch_id, drop_keys=dropped)
+        decided = decide_links(touched, horizon_days)
+        no_link = batch.where(F.col("link") == "").withColumn("kept", F.lit(True))
+        decided.unionByName(no_link).write.mode("overwrite").parquet(
+            f"{decisions}/batch={batch_id}")
         newest = prior.unionByName(with_link).agg(F.max("fetched_at")).collect()[0][0]
         all_seen = prior.unionByName(with_link).dropDuplicates(["seq"])
         if newest is not None:
             cutoff = F.lit(newest) - F.expr(f"INTERVAL {horizon_days + lateness_days} DAYS")
             all_seen = all_seen.where(F.col("fetched_at") >= cutoff)
         all_seen.write.mode("overwrite").parquet(f"{seen.path}/v={batch_id}")
-        decided.unpersist()
-        batch.unpersist()
 
     run_available(postings.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
-    return kept.current()
+    return kept_postings(spark, decisions)
 
 
 def dedupe_stream_job(spark: SparkSession, root: str) -> DataFrame:
