@@ -460,3 +460,15 @@ def ingest_run_job(spark: SparkSession, root: str, run_id: str | None = None) ->
     """Item outcomes of the scheduled run; every run when ``run_id`` is None."""
     t = Tables(spark, root)
     return I.ingest_run(t.feed_responses, t.stored_jobs, t.exclusions, t.screen_rules, run_id)
+
+
+# ---------------------------------------------------------------- every feed in one shape
+
+def canonical_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of the structured, board, multiboard, job-search and web feeds
+    in one canonical shape, one row per item."""
+    from jobsieve.operators.canonical import canonical_postings
+    from jobsieve.plans.curate import city_table
+    t = Tables(spark, root)
+    pay = R.terms(R.load_rules(t.screen_rules, "pay_words"))
+    return canonical_postings(t.feed_responses, city_table(t.stored_jobs), pay)

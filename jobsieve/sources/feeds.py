@@ -206,6 +206,8 @@ def board_fields(item: Column) -> dict[str, Column]:
         "links_doc": F.try_variant_get(item, "$.companyLinks", "variant"),
         "custom_links": F.try_variant_get(item, "$.customLinks",
                                           "array<struct<name:string,url:string>>"),
+        "job_types": F.try_variant_get(item, "$.jobType", "array<string>"),
+        "date_published": s("$.datePublished"),
     }
 
 
