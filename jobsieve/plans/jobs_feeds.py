@@ -357,6 +357,28 @@ def result_overlap_job(spark: SparkSession, root: str, term_a: str | None = None
 GRID_LIMIT = 100000
 
 
+def search_grid(terms: DataFrame, locations: DataFrame, pages: int = 1) -> DataFrame:
+    """Every search a collection plans: each term in each location, pages 1..``pages``,
+    with the query text sent for it.
+
+    The grid is the result, so its size is terms x locations x pages. The
+    locations are a small dimension (cities a collection covers): they are
+    read with a size check and attached to every term as a literal array, so
+    the terms side is never shuffled or joined.
+    """
+    found = [x[0] for x in locations.limit(GRID_LIMIT + 1).collect()]
+    if len(found) > GRID_LIMIT:
+        raise ValueError("search grid has too many locations")
+    locs = F.array(*[F.lit(x).cast("string") for x in found]) if found \
+        else F.array().cast("array<string>")
+    grid = terms.select(F.col(terms.columns[0]).alias("search_term"),
+                        F.explode(locs).alias("search_location"))
+    grid = grid.select("search_term", "search_location",
+                       F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page"))
+    query = F.concat_ws(" in ", F.col("search_term"), F.col("search_location"))
+    return grid.withColumn("query", query)
+
+
 def search_yield_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows returned per (term, location) over the full grid, zeros included."""
     t = Tables(spark, root)
@@ -370,14 +392,9 @@ def search_yield_job(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("searches"), F.count_if("ok").alias("ok"),
         F.sum("returned").cast("long").alias("returned"),
         F.sum("page_size").cast("long").alias("requested"))
-    locations = [x.search_location for x in
-                 pages.select("search_location").distinct().limit(GRID_LIMIT + 1).collect()]
-    if len(locations) > GRID_LIMIT:
-        raise ValueError("search grid has too many locations")
-    terms = pages.select("search_term").distinct()
-    grid = terms.select("search_term", F.explode(F.array(*[F.lit(x) for x in locations])
-                                                 if locations else F.array().cast("array<string>"))
-                        .alias("search_location"))
+    grid = search_grid(pages.select("search_term").distinct(),
+                       pages.select("search_location").distinct()).select(
+        "search_term", "search_location")
     cells = cells.withColumnRenamed("search_term", "_ct").withColumnRenamed(
         "search_location", "_cl")
     out = grid.join(cells, [F.col("search_term").eqNullSafe(F.col("_ct")),
