@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions.text import filled, strip_ws
 from jobsieve.operators import rules as R
+from jobsieve.operators.ordering import rank_within
 from jobsieve.operators.screens import needs_website
 
 TOP_RESULTS = 5
@@ -76,8 +77,7 @@ def rank_contacts(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Domain candidates ranked per lower domain (repeated rows each ranked)."""
     c = scored_candidates(candidates.where(F.col("lookup") == "domain"), rules)
     c = c.withColumn("domain", F.lower("domain"))
-    w = Window.partitionBy("domain").orderBy(*contact_order())
-    return c.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_within(c, "domain", contact_order())
 
 
 def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:

@@ -55,3 +55,27 @@ def latest_earlier(df: DataFrame, ts: str, tie: str, flag: Column, value: str,
     out = keyed.join(carry, "_b", "left")
     return out.withColumn(name, F.coalesce(F.col("_in.v"), F.col("_carry.v"))) \
         .drop("_b", "_f", "_in", "_carry")
+
+
+def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``group`` by ``order``.
+
+    A window partitioned by the group would sort a hot group in one task.
+    Instead one global sort range-partitions the rows, splitting a large group
+    over consecutive tasks in order; each task numbers its rows per group, and
+    the row counts of earlier tasks (one row per task and group) give each
+    task's offset within the group.
+    """
+    keyed = df.orderBy(F.col(group), *order).withColumn("_task", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_task", group).orderBy(*order))
+    keyed = keyed.withColumn("_local", local)
+    counts = keyed.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_task", group,
+        F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_task").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    offsets = offsets.select(F.col("_task").alias("_ot"), F.col(group).alias("_og"), "_offset")
+    out = keyed.join(offsets, (keyed["_task"] == offsets["_ot"])
+                     & keyed[group].eqNullSafe(offsets["_og"]), "left")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_task", "_local", "_offset", "_ot", "_og")
