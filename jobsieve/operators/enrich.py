@@ -81,13 +81,20 @@ def rank_contacts(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
-    """Per group: best-ranked row per lower address, then ranked from 1."""
-    w = Window.partitionBy(group).orderBy(*contact_order())
-    c = c.withColumn("_r", F.row_number().over(w))
-    first = Window.partitionBy(group, F.lower("email")).orderBy("_r")
-    c = c.withColumn("_f", F.row_number().over(first)).where(F.col("_f") == 1)
-    return c.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy("_r"))
-                        .cast("int")).drop("_r", "_f")
+    """Per group: the best-ranked row per lower address, then ranked from 1.
+
+    The best row per (group, lower address) is a grouped minimum of the
+    ranking key (combined map-side); the ranking itself splits large groups
+    over several tasks (:func:`rank_within`).
+    """
+    cols = [x for x in c.columns if x not in (group,)]
+    best_key = F.struct(F.col("priority"), (-F.coalesce(F.col("confidence"), F.lit(0))).alias("_c"),
+                        F.col("generic"), F.col("email"),
+                        *[F.col(x).alias(f"_v_{x}") for x in cols])
+    best = c.groupBy(F.col(group).alias(group), F.lower("email").alias("_le")).agg(
+        F.min(best_key).alias("_b"))
+    c = best.select(group, *[F.col(f"_b._v_{x}").alias(x) for x in cols])
+    return rank_within(c, group, contact_order())
 
 
 def enrich_contacts(jobs: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:
