@@ -7,6 +7,8 @@ whole job and stores what it produces below an output folder:
 ``quarantine/``  failed responses as (city, term, status, message) records;
 ``records/``     output records of the new postings, with employer websites;
 ``jobs/``        the next snapshot of the jobs table, new postings upserted;
+``contacts/``    the next snapshot of the contacts table with the contacts
+                 found for the jobs this run inserted;
 ``run_log/``     one row per run: start, end, success flag, queries, errors;
 ``digest/``      the run's report (subject, counts and an HTML body);
 ``cursor/``      the last successful run, advanced only when every step
@@ -89,11 +91,12 @@ def output_records(new_postings: DataFrame) -> DataFrame:
 
 def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
                    jobs_path: str | None = None, test_mode: bool = False,
-                   floor: float = I.PAY_FLOOR) -> RunOutput:
+                   floor: float = I.PAY_FLOOR, contacts_path: str | None = None) -> RunOutput:
     """Run the scheduled collection for ``run_id`` and store its outputs.
 
-    ``root`` holds the landed tables; ``jobs_path`` is the jobs table to merge
-    into (default: the landed ``stored_jobs``). The cursor moves only when
+    ``root`` holds the landed tables; ``jobs_path`` and ``contacts_path`` are
+    the tables to merge into (default: the landed ``stored_jobs`` and
+    ``stored_contacts``). The cursor moves only when
     every write of the run succeeded; a failure still logs the run as failed.
     """
     out_dir = out_dir.rstrip("/")
@@ -125,6 +128,16 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
 
         merged = MG.upsert_jobs(stored, records.drop("run_id"), run_start)
         merged.drop("action").write.mode("overwrite").parquet(jobs_snapshot)
+
+        # Contacts of the jobs this run inserted, merged into the contacts
+        # table by (job, address); the next contacts table is a snapshot too.
+        inserted = merged.where(F.col("action") == "inserted").select("id", "domain")
+        contacts = (spark.read.parquet(contacts_path) if contacts_path
+                    else read_table(spark, root, "stored_contacts"))
+        next_contacts = MG.upsert_contacts(read_table(spark, root, "contact_candidates"),
+                                           inserted, contacts, run_start)
+        next_contacts.drop("action").write.mode("overwrite").parquet(
+            f"{out_dir}/contacts/snapshot={run_id}")
         succeeded = True
     finally:
         _log_run(spark, responses, run_id, run_start, succeeded, out_dir)

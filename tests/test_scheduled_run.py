@@ -45,6 +45,13 @@ def test_run_writes_are_consistent_and_rerun_replaces_them(spark, sf001):
     assert snapshot.count() == stored.count() + inserted
     assert snapshot.select("id").distinct().count() == snapshot.count()
 
+    contacts = spark.read.parquet(f"{out}/contacts/snapshot={first}")
+    stored_contacts = read_table(spark, sf001, "stored_contacts")
+    assert contacts.count() >= stored_contacts.count()
+    added = contacts.join(stored_contacts.select("id"), "id", "left_anti")
+    new_ids = snapshot.join(stored.select("id"), "id", "left_anti").select(F.col("id").alias("job_id"))
+    assert added.join(new_ids, "job_id", "left_anti").count() == 0
+
     b = SR.run_collection(spark, sf001, out, second, jobs_path=a.jobs_snapshot)
     assert SR.last_successful_run(spark, out).run_id == second
     # History grows: postings the first run stored are known to the second.
