@@ -3,9 +3,9 @@
 Three views of a text give its features: its words, pairs of neighbouring
 words, and runs of one to three word forms (letter case, symbols, punctuation,
 and whether the word stood just before), which carry over to words never seen
-in training. A feature's value is its share of the text's words. Weights come
-from follow-the-regularised-leader updates, one example at a time; a score is
-one sparse dot product, evaluated for a whole Arrow batch by numpy.
+in training. Weights come from follow-the-regularised-leader updates, one
+example at a time; a score is one sparse dot product, evaluated for a whole
+Arrow batch by numpy.
 """
 
 from __future__ import annotations

@@ -113,4 +113,4 @@ def map_token_files(spark: SparkSession, folder: str,
                     [pa.array(some, mask=some == NO_ID), pa.array(own[:-1] + shard["base"]),
                      pa.array(np.diff(own)), pa.array(values)], ["doc_id", "start", "n_tokens", "value"])
 
-    return shards.repartition("shard").mapInArrow(read, schema)
+    return shards.repartition(max(shards.count(), 1)).mapInArrow(read, schema)
