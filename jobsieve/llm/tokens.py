@@ -8,6 +8,7 @@ cross, so each distinct piece of a run is encoded once however often it occurs.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from pathlib import Path
@@ -47,8 +48,14 @@ class Encoder:
             self.size = model.vocab_size()
         elif kind == ".json":
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
+            from tokenizers import Tokenizer, models
             model = Tokenizer.from_buffer(content)
+            settings = json.loads(content)["model"]
+            if settings.pop("type") == "BPE":  # pieces come once each, so the library's own cache only costs time
+                settings["merges"] = [tuple(pair.split(" ") if isinstance(pair, str) else pair)
+                                      for pair in settings["merges"]]
+                settings = {name: value for name, value in settings.items() if value is not None}
+                model.model = models.BPE(cache_capacity=0, **settings)
             model.no_truncation()
             model.no_padding()
             self._ids = lambda texts: [
