@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm.mixing import mix_sources
+from jobsieve.llm.near_duplicates import near_duplicates
 from jobsieve.llm.quality_model import quality_score, train_quality
 from jobsieve.llm.quality_rules import passes, rule_ledger
 from jobsieve.llm.staging import new_folder
@@ -68,3 +69,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     weights = train_quality(docs, table(spark, folder, "labels"), ~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates and the number of links of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
