@@ -9,6 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.llm.decontamination import leaked_items
 from jobsieve.llm.mixing import mix_sources
 from jobsieve.llm.near_duplicates import near_duplicates
 from jobsieve.llm.quality_model import quality_score, train_quality
@@ -74,3 +75,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates and the number of links of every document."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each document and benchmark item that the document holds."""
+    docs = table(spark, folder, "documents")
+    leaks = leaked_items(F.col("text"), table(spark, folder, "benchmark"))
+    return docs.select("doc_id", F.inline(leaks))
