@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm.decontamination import leaked_items
+from jobsieve.llm.licenses import scan_licenses
 from jobsieve.llm.mixing import mix_sources
 from jobsieve.llm.near_duplicates import near_duplicates
 from jobsieve.llm.quality_model import quality_score, train_quality
@@ -82,3 +83,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     leaks = leaked_items(F.col("text"), table(spark, folder, "benchmark"))
     return docs.select("doc_id", F.inline(leaks))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases, labels and score of every document."""
+    scanned = scan_licenses(table(spark, folder, "documents"))
+    return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
