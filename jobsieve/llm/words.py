@@ -89,7 +89,7 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
-def slices(column: pa.Array, most_bytes: int = 4 * BLOCK) -> Iterator[pa.Array]:
+def slices(column: pa.Array, most_bytes: int = 2 * BLOCK) -> Iterator[pa.Array]:
     """Cut a column into runs of about ``most_bytes``; a longer text is alone."""
     bounds = texts_of(column).bounds
     at = 0
