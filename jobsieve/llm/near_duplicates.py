@@ -78,11 +78,12 @@ def _signatures(column: pa.Array, width: int, length: int) -> pa.Array:
 
 
 def _run_sets(column: pa.Array, width: int) -> pa.Array:
-    """The sorted distinct run hashes of each text, as bytes."""
+    """The sorted distinct run hashes of each text, as bytes. 32 bits of a hash
+    are enough to compare two texts, as few of their runs collide."""
     sets = []
     for part in slices(column):
         runs, first, _, _ = _shingles(texts_of(part), width)
-        sets += [np.unique(runs[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        sets += [np.unique((runs[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
     return pa.array(sets, pa.binary())
 
 
@@ -121,7 +122,7 @@ def _compare(threshold: float):
         keys = rows["text_key"].to_numpy()
         copies = rows["copies"].to_numpy()
         block = rows["block"].to_numpy()
-        sets = [np.frombuffer(one_set.as_buffer(), np.uint64) for one_set in rows["runs"].combine_chunks()]
+        sets = [np.frombuffer(one_set.as_buffer(), np.uint32) for one_set in rows["runs"].combine_chunks()]
         nodes = np.array(rows["nodes"].to_pylist(), np.int64)
         left, right = np.flatnonzero(block == one), np.flatnonzero(block == other)
         links = np.zeros(len(keys), np.int64)
