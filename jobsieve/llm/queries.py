@@ -13,6 +13,7 @@ from jobsieve.llm.decontamination import leaked_items
 from jobsieve.llm.licenses import scan_licenses
 from jobsieve.llm.mixing import mix_sources
 from jobsieve.llm.near_duplicates import near_duplicates
+from jobsieve.llm.page_text import main_text, train_labeller
 from jobsieve.llm.quality_model import quality_score, train_quality
 from jobsieve.llm.quality_rules import passes, rule_ledger
 from jobsieve.llm.staging import new_folder
@@ -89,3 +90,10 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases, labels and score of every document."""
     scanned = scan_licenses(table(spark, folder, "documents"))
     return scanned.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages")
+    text = main_text(F.col("html"), train_labeller(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
