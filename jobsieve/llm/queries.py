@@ -9,6 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsieve.llm.chat import format_conversations
 from jobsieve.llm.decontamination import leaked_items
 from jobsieve.llm.licenses import scan_licenses
 from jobsieve.llm.mixing import mix_sources
@@ -97,3 +98,8 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     text = main_text(F.col("html"), train_labeller(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation, repaired and rendered."""
+    return format_conversations(table(spark, folder, "conversations"))
