@@ -61,10 +61,13 @@ def generic_mailbox(email, rules: DataFrame) -> Column:
     return F.coalesce(local.isin(boxes), F.lit(False)) if boxes else F.lit(False)
 
 
-def contact_order() -> list[Column]:
-    return [F.col("priority").asc(), F.coalesce(F.col("confidence"), F.lit(0)).desc(),
-            F.col("generic").asc(), F.collate(F.lower("email"), "UNICODE").asc(),
-            F.col("email").asc()]
+def contact_rank(candidates: DataFrame, group: str) -> DataFrame:
+    """Rank each group's contacts by role, confidence (highest first), named
+    before generic mailboxes, then address."""
+    return rank_within(
+        candidates, group,
+        [F.col("priority"), -F.coalesce(F.col("confidence"), F.lit(0)), F.col("generic")],
+        [F.collate(F.lower("email"), "UNICODE").asc(), F.col("email").asc()])
 
 
 def scored_candidates(candidates: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def rank_contacts(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """Domain candidates ranked per lower domain (repeated rows each ranked)."""
     c = scored_candidates(candidates.where(F.col("lookup") == "domain"), rules)
     c = c.withColumn("domain", F.lower("domain"))
-    return rank_within(c, "domain", contact_order())
+    return contact_rank(c, "domain")
 
 
 def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
@@ -85,7 +88,7 @@ def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
 
     The best row per (group, lower address) is a grouped minimum of the
     ranking key (combined map-side); the ranking itself splits large groups
-    over several tasks (:func:`rank_within`).
+    over several tasks (:func:`contact_rank`).
     """
     cols = [x for x in c.columns if x not in (group,)]
     best_key = F.struct(F.col("priority"), (-F.coalesce(F.col("confidence"), F.lit(0))).alias("_c"),
@@ -94,7 +97,7 @@ def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
     best = c.groupBy(F.col(group).alias(group), F.lower("email").alias("_le")).agg(
         F.min(best_key).alias("_b"))
     c = best.select(group, *[F.col(f"_b._v_{x}").alias(x) for x in cols])
-    return rank_within(c, group, contact_order())
+    return contact_rank(c, group)
 
 
 def enrich_contacts(jobs: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:

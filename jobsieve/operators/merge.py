@@ -120,7 +120,7 @@ def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> Dat
     b = batch_records(records).where(F.col("title").isNotNull())
     b = b.withColumn("company", F.when(filled("company"), F.col("company"))
                      .otherwise("Unknown Company"))
-    cols = ["salary", "url", "description", "company_domain"]
+    cols = ["salary", "url", "description", "company_domain", "company_website"]
     keyed = b.select("file_name", "position", *cols, F.col("title").alias("k_title"),
                      F.col("company").alias("k_company"), F.col("location").alias("k_location"),
                      F.when(F.col("location").isNull(), F.struct("file_name", "position"))
@@ -145,6 +145,7 @@ def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> Dat
         "url": F.when(take, F.col("b_url")).otherwise(F.col("url")),
         "job_details": F.when(take, F.col("b_description")).otherwise(F.col("job_details")),
         "domain": F.when(take, F.col("b_company_domain")).otherwise(F.col("domain")),
+        "parent_url": F.when(new, F.col("b_company_website")).otherwise(F.col("parent_url")),
         "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
@@ -262,12 +263,12 @@ def repair_url_collisions(records: DataFrame, stored: DataFrame, as_of) -> DataF
     from pyspark.sql import Window
     b = first_url_flags(batch_records(records), stored)
     m = F.unix_millis(F.lit(as_of).cast("timestamp"))
-    w = Window.partitionBy("url", "url_taken").orderBy("file_name", "position")
-    k = F.row_number().over(w)
+    # Only taken urls need numbers; the others, null ones too, skip the window.
+    taken, free = b.where("url_taken"), b.where(~F.col("url_taken"))
+    k = F.row_number().over(Window.partitionBy("url").orderBy("file_name", "position"))
     sep = F.when(F.col("url").contains("?"), "&").otherwise("?")
-    new_url = F.when(F.col("url_taken"), F.concat(F.col("url"), sep, F.lit("t="),
-                                                  (m + k - 1).cast("string"))).otherwise(F.col("url"))
-    return b.withColumn("new_url", new_url)
+    new_url = F.concat(F.col("url"), sep, F.lit("t="), (m + k - 1).cast("string"))
+    return taken.withColumn("new_url", new_url).unionByName(free.withColumn("new_url", F.col("url")))
 
 
 def assign_ids(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -309,13 +310,13 @@ def backfill_tables(checked: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
                       F.col("company_domain").alias("domain"),
                       F.col("company_website").alias("parent_url"),
                       as_of.alias("date_added"), as_of.alias("last_updated"))
-    contacts = ins.select(F.col("id").alias("job_id"), "company", "company_website",
+    contacts = ins.select(F.col("id").alias("job_id"), "company", "company_domain",
                           F.explode("emails").alias("e")).where(filled("e.email")).select(
         stable_id("c", "job_id", "e.email").alias("id"), "job_id",
         F.nullif(strip_ws(F.concat_ws(" ", "e.first_name", "e.last_name")), F.lit("")).alias("name"),
         F.col("e.position").alias("title"), F.col("e.email").alias("email"),
         as_of.alias("date_added"), as_of.alias("last_updated"), "company",
-        F.col("company_website").alias("domain"))
+        F.col("company_domain").alias("domain"))
     return jobs, contacts
 
 

@@ -57,25 +57,25 @@ def latest_earlier(df: DataFrame, ts: str, tie: str, flag: Column, value: str,
         .drop("_b", "_f", "_in", "_carry")
 
 
-def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add ``name``: the 1-based position of each row within its ``group`` by ``order``.
+def rank_within(df: DataFrame, group: str, lead: list[Column], rest: list[Column],
+                name: str = "rank") -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``group``, by the
+    values of ``lead`` ascending (nulls first), then by ``rest``.
 
     A window partitioned by the group would sort a hot group in one task.
-    Instead one global sort range-partitions the rows, splitting a large group
-    over consecutive tasks in order; each task numbers its rows per group, and
-    the row counts of earlier tasks (one row per task and group) give each
-    task's offset within the group.
+    Instead the rows of a group are split by their ``lead`` values: a row's
+    position is the number of rows in its group's earlier buckets (one summary
+    row per bucket) plus its position in its own. Both parts depend on values
+    only, so they agree however often and wherever Spark computes them.
     """
-    keyed = df.orderBy(F.col(group), *order).withColumn("_task", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_task", group).orderBy(*order))
-    keyed = keyed.withColumn("_local", local)
-    counts = keyed.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_task", group,
-        F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_task").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    offsets = offsets.select(F.col("_task").alias("_ot"), F.col(group).alias("_og"), "_offset")
-    out = keyed.join(offsets, (keyed["_task"] == offsets["_ot"])
-                     & keyed[group].eqNullSafe(offsets["_og"]), "left")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_task", "_local", "_offset", "_ot", "_og")
+    keys = [f"_lead{i}" for i in range(len(lead))]
+    keyed = df.withColumns(dict(zip(keys, lead, strict=True)))
+    inner = F.row_number().over(Window.partitionBy(group, *keys).orderBy(*rest))
+    before = Window.partitionBy(group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(F.struct(group, *keys).alias("_of"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = keyed.withColumn("_inner", inner).join(
+        offsets, F.struct(group, *keys).eqNullSafe(F.col("_of")), "left")
+    return out.withColumn(name, (F.col("_offset") + F.col("_inner")).cast("int")) \
+        .drop(*keys, "_inner", "_of", "_offset")

@@ -1,11 +1,10 @@
 """Rule lists as data, matched with native expressions.
 
 Screens take their word lists from a rules table
-``(ruleset, priority, term, mode, normalize, reason)``. The lists are small
-dimension data: a ruleset is read once on the driver (its size is checked),
-then compiled into one ``CASE WHEN`` chain ordered by priority. The chain runs
-inside whole-stage code generation on every executor, needs no join and no
-shuffle, and reports the lowest-priority rule that matches.
+``(ruleset, priority, term, mode, normalize, reason)``, maintained by people. A
+ruleset is read once and matched by one expression that needs no join and no
+shuffle and reports the lowest-priority rule that matches: a ``CASE WHEN`` chain
+in generated code for a short list, a search of a constant array for a long one.
 
 Modes: ``substring`` (the term occurs anywhere), ``word`` (the term has a
 space or the string edge on both sides) and ``exact`` (the trimmed text
@@ -14,16 +13,19 @@ equals the term). With ``normalize`` a match on the employer key also counts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import re
+from dataclasses import asdict, dataclass
+
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import col, employer_key, strip_ws
 
-# Largest ruleset compiled into one expression; bigger lists are refused so a
-# mis-loaded table cannot produce a plan with millions of branches.
-MAX_RULES = 20000
+# Longest list compiled into a CASE WHEN chain, whose code grows with each rule.
+LONGEST_CHAIN = 500
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,18 @@ class Rule:
     reason: str
 
 
-# Rule books already read, per rules DataFrame (one small read per table).
-_BOOKS: dict[int, tuple[DataFrame, dict[str, list[Rule]]]] = {}
+# Rule books already read, for as long as their rules DataFrame is in use.
+_BOOKS: WeakKeyDictionary[DataFrame, dict[str, list[Rule]]] = WeakKeyDictionary()
 
 
 def rule_book(rules: DataFrame) -> dict[str, list[Rule]]:
     """Every ruleset of a rules table, lowest priority first, copies removed.
 
-    The table is read once; its size is checked before it is collected.
+    The table is read once, in a single stage; copies are removed here.
     """
-    hit = _BOOKS.get(id(rules))
-    if hit is not None and hit[0] is rules:
-        return hit[1]
-    # A single-stage read: copies are removed here, after the size check,
-    # so the read needs no shuffle.
-    rows = (rules.select("ruleset", "priority", "term", "mode", "normalize", "reason")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rules table has more than {MAX_RULES} rules")
+    if rules in _BOOKS:
+        return _BOOKS[rules]
+    rows = rules.select("ruleset", "priority", "term", "mode", "normalize", "reason").collect()
     book: dict[str, list[Rule]] = {}
     for ruleset, priority, term, mode, normalize, reason in dict.fromkeys(map(tuple, rows)):
         book.setdefault(ruleset, []).append(
@@ -60,7 +56,7 @@ def rule_book(rules: DataFrame) -> dict[str, list[Rule]]:
                  mode or "substring", bool(normalize), reason))
     for v in book.values():
         v.sort(key=lambda r: (r.priority, len(r.term), r.term))
-    _BOOKS[id(rules)] = (rules, book)
+    _BOOKS[rules] = book
     return book
 
 
@@ -92,6 +88,8 @@ def match_index(text, rules: list[Rule], key=None, mode: str | None = None) -> C
     """
     text = col(text)
     key_col = col(key) if key is not None else None
+    if len(rules) > LONGEST_CHAIN:
+        return _search(text, rules, key_col, mode)
     out = None
     for i, rule in enumerate(rules):
         cond = _hit(text, rule, mode)
@@ -101,10 +99,33 @@ def match_index(text, rules: list[Rule], key=None, mode: str | None = None) -> C
     return out if out is not None else F.lit(None).cast("int")
 
 
+def _search(text: Column, rules: list[Rule], key: Column | None, mode: str | None) -> Column:
+    """:func:`match_index` for a long list, held as one constant."""
+    rows = [asdict(rule) | {"place": i, "mode": mode or rule.mode} for i, rule in enumerate(rules)]
+    table = constant(rows, "place int, term string, mode string, normalize boolean")
+    padded = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
+
+    def hit(where: Column, r: Column) -> Column:
+        return (F.when(r["mode"] == "exact", strip_ws(where) == r["term"])
+                .when(r["mode"] == "word", F.instr(padded(where), padded(r["term"])) > 0)
+                .otherwise(F.instr(where, r["term"]) > 0))
+
+    def matches(r: Column) -> Column:
+        return hit(text, r) if key is None else hit(text, r) | (r["normalize"] & hit(key, r))
+    return F.get(F.filter(table, matches), F.lit(0))["place"]
+
+
+def constant(rows: list[dict], fields: str) -> Column:
+    """An array of structs as one constant of the plan, however long."""
+    return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), f"array<struct<{re.sub(r' (?=[a-z]+(,|$))', ':', fields)}>>")
+
+
 def pick(index: Column, values: list) -> Column:
     """Look up ``values[index]`` for an index from :func:`match_index`."""
     if not values:
         return F.lit(None).cast("string")
+    if len(values) > LONGEST_CHAIN:
+        return F.get(F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), "array<string>"), index)
     return F.get(F.array(*[F.lit(v) for v in values]), index)
 
 

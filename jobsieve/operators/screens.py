@@ -34,17 +34,12 @@ def exclusion_terms(rules: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 
 def exclusion_term_list(exclusions: DataFrame, trim: bool = False) -> list[str]:
-    """Active exclusion names and parents as a small driver-side list.
-
-    The exclusion table is a dimension of fixed size; its length is checked
-    before it is compiled into an expression.
-    """
+    """Active exclusion names and parents, shortest first; the table is
+    maintained by people, so its names fit the driver."""
     act = active_exclusions(exclusions)
     name = lower_strip("company_name") if trim else F.lower("company_name")
     parent = lower_strip("parent_company") if trim else F.lower("parent_company")
-    rows = act.select(name.alias("n"), parent.alias("p")).limit(R.MAX_RULES + 1).collect()
-    if len(rows) > R.MAX_RULES:
-        raise ValueError(f"more than {R.MAX_RULES} active exclusion rows")
+    rows = act.select(name.alias("n"), parent.alias("p")).distinct().collect()
     found = {t for r in rows for t in (r.n, r.p) if t}
     return sorted(found, key=lambda t: (len(t), t))
 
@@ -142,7 +137,7 @@ def needs_website(df: DataFrame, rules: DataFrame, website: str = "parent_url",
     missing = w.isNull() | (w == "") | board_page
     name = strip_ws(company)
     worth = ((F.length(name) > 3) & ~name.isin(PLACEHOLDER_EMPLOYERS)
-             & ~col(company).startswith("Excluded:"))
+             & ~name.startswith("Excluded:"))
     return df.withColumn("needs", F.coalesce(missing & worth, F.lit(False)))
 
 

@@ -79,10 +79,10 @@ def output_records(new_postings: DataFrame) -> DataFrame:
     def rounded(c):
         return F.floor(F.col(c) + 0.5).cast("double")
     return new_postings.select(
-        "run_id", "seq", "title", "company", "location", "salary",
+        "run_id", "seq", F.coalesce(F.col("title"), F.lit("No title")).alias("title"), "company", "location", "salary",
         rounded("salary_min").alias("salary_min"), rounded("salary_max").alias("salary_max"),
         F.coalesce(F.col("apply_link"), F.lit("")).alias("apply_link"),
-        F.lit("").alias("description"),
+        F.coalesce(F.col("description"), F.lit("")).alias("description"),
         F.coalesce(F.col("website"), F.lit("")).alias("company_website"),
         F.coalesce(domain_of("website"), F.lit("")).alias("company_domain"),
         "job_id", "posted_at", "experience_level", "schedule", "skills",
@@ -121,7 +121,10 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
 
         _write_run_partition(FD.response_errors(responses), f"{out_dir}/quarantine")
 
-        new = with_websites(out.where(F.col("outcome") == "new"), candidates, rules)
+        # Descriptions are long, so only those of new postings are fetched.
+        texts = FD.normalize_structured(responses, columns=["description"]).select("seq", "description")
+        new = out.where(F.col("outcome") == "new").join(texts, "seq", "left")
+        new = with_websites(new, candidates, rules)
         records = output_records(new)
         _write_run_partition(records, f"{out_dir}/records")
         records = spark.read.parquet(f"{out_dir}/records").where(F.col("run_id") == run_id)
@@ -138,24 +141,26 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
                                            inserted, contacts, run_start)
         next_contacts.drop("action").write.mode("overwrite").parquet(
             f"{out_dir}/contacts/snapshot={run_id}")
+
+        # The log row already holds the failed responses, so the digest gets none.
+        log = _log_row(responses, run_id, run_start, True)
+        summary = RN.run_summary(out, log)
+        digest = RN.run_digest(summary, RN.top_per_section(out, responses),
+                               responses.where(F.lit(False)), test_mode)
+        _write_run_partition(digest, f"{out_dir}/digest")
+
+        last = last_successful_run(spark, out_dir)
+        if last is None or run_start is None or last.run_start is None or last.run_start <= run_start:
+            cursor = spark.createDataFrame([(run_id, run_start)], "run_id string, run_start timestamp")
+            cursor.write.mode("overwrite").parquet(f"{out_dir}/cursor")
         succeeded = True
     finally:
-        _log_run(spark, responses, run_id, run_start, succeeded, out_dir)
-
-    summary = RN.run_summary(out, spark.read.parquet(f"{out_dir}/run_log")
-                             .where(F.col("run_id") == run_id))
-    top = RN.top_per_section(out, responses)
-    digest = RN.run_digest(summary, top, responses, test_mode)
-    _write_run_partition(digest, f"{out_dir}/digest")
-
-    cursor = spark.createDataFrame([(run_id, run_start)], "run_id string, run_start timestamp")
-    cursor.write.mode("overwrite").parquet(f"{out_dir}/cursor")
+        _write_run_partition(_log_row(responses, run_id, run_start, succeeded), f"{out_dir}/run_log")
     return RunOutput(run_id, out_dir, jobs_snapshot, succeeded)
 
 
-def _log_run(spark: SparkSession, responses: DataFrame, run_id: str, run_start,
-             succeeded: bool, out_dir: str) -> None:
-    """Write the run's log row: queries searched and failed responses."""
+def _log_row(responses: DataFrame, run_id: str, run_start, succeeded: bool) -> DataFrame:
+    """The run's log row: queries searched and failed responses."""
     # One pass: searched terms and end time from the responses, error records
     # from the failed ones (copies once); a run has a bounded number of pages.
     errors = FD.response_errors(responses).select(
@@ -168,12 +173,11 @@ def _log_run(spark: SparkSession, responses: DataFrame, run_id: str, run_start,
         F.max("fetched_at").alias("ended_at"),
         F.array_sort(F.collect_set("search_term")).alias("queries"),
         F.collect_list("e").alias("errors"))
-    log = row.select(
+    return row.select(
         F.lit(run_id).alias("run_id"), F.lit(run_start).cast("timestamp").alias("started_at"),
         F.when(F.lit(succeeded), F.col("ended_at")).alias("ended_at"),
         F.lit(succeeded).alias("succeeded"), "queries",
         F.coalesce(F.col("errors"), F.array().cast(ERRORS_TYPE)).cast(ERRORS_TYPE).alias("errors"))
-    _write_run_partition(log, f"{out_dir}/run_log")
 
 
 def last_successful_run(spark: SparkSession, out_dir: str):

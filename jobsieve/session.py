@@ -54,13 +54,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used where a plan would otherwise recompute an expensive input in several
     branches, or where iterations would grow the lineage; the checkpoint
-    survives the loss of executors. Without a configured folder the frame is
-    returned unchanged.
+    survives the loss of executors.
     """
-    spark = df.sparkSession
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.operators.rules import MAX_RULES
+from jobsieve.functions.text import lower_strip
+from jobsieve.operators.rules import LONGEST_CHAIN, constant
 from jobsieve.sources import feeds as FD
 from jobsieve.sources.tables import read_table, table_path
 from jobsieve.streaming.common import SnapshotTable, run_available, stream_table, work_dir
@@ -31,20 +32,21 @@ class ActiveSpan:
 
 def active_spans(exclusions: DataFrame, changes: DataFrame) -> list[ActiveSpan]:
     """When each exclusion row is active, after applying its edits in order."""
-    ex = exclusions.select("id", F.lower(F.trim("company_name")).alias("name"),
+    ex = exclusions.select("id", lower_strip("company_name").alias("name"),
                            F.coalesce(F.lower("parent_company"), F.lit("")).alias("parent"),
-                           "is_active", "created_at").limit(MAX_RULES + 1).collect()
-    ch = changes.select(F.lower(F.trim("company_name")).alias("name"),
+                           "is_active", "created_at").collect()
+    ch = changes.select(lower_strip("company_name").alias("name"),
                         F.coalesce(F.lower("parent_company"), F.lit("")).alias("parent"),
-                        "is_active", "changed_at", "change_id").limit(MAX_RULES + 1).collect()
-    if len(ex) > MAX_RULES or len(ch) > MAX_RULES:
-        raise ValueError("exclusion tables are too large to compile")
+                        "is_active", "changed_at", "change_id").collect()
+    by_employer: dict[tuple, list] = {}
+    for c in ch:
+        if c.is_active is not None and c.changed_at is not None:
+            by_employer.setdefault((c.name, c.parent), []).append(c)
     spans = []
     for row in ex:
         if row.created_at is None or not row.name:
             continue
-        edits = sorted((c for c in ch if c.name == row.name and c.parent == row.parent
-                        and c.is_active is not None and c.changed_at is not None),
+        edits = sorted(by_employer.get((row.name, row.parent), []),
                        key=lambda c: (c.changed_at, c.change_id))
         timeline = [(row.created_at, bool(row.is_active))]
         for c in edits:
@@ -62,6 +64,13 @@ def screen_as_of(postings: DataFrame, spans: list[ActiveSpan], at: str = "fetche
     """Add ``excluded``/``matched`` (shortest, then smallest active name contained)."""
     low = F.lower(F.col(company))
     t = F.col(at)
+    if len(spans) > LONGEST_CHAIN:
+        table = constant([{"name": s.name, "start": s.start.isoformat(), "end": s.end and s.end.isoformat()} for s in spans],
+                         "name string, start timestamp, end timestamp")
+        held = F.filter(table, lambda s: (F.instr(low, s["name"]) > 0) & (t >= s["start"])
+                        & (s["end"].isNull() | (t < s["end"])))
+        found = F.get(held, F.lit(0))["name"]
+        return postings.withColumn("matched", found).withColumn("excluded", found.isNotNull())
     matched: Column | None = None
     for s in spans:
         cond = (F.instr(low, s.name) > 0) & (t >= F.lit(s.start))

@@ -38,6 +38,8 @@ def test_run_writes_are_consistent_and_rerun_replaces_them(spark, sf001):
 
     new = outcomes.where(F.col("outcome") == "new").count()
     assert _count(spark, out, "records", first) == new
+    records = spark.read.parquet(f"{out}/records").where(F.col("run_id") == first)
+    assert records.where("description <> ''").count() > 0 and records.where("title is null").count() == 0
     snapshot = spark.read.parquet(a.jobs_snapshot)
     inserted = (spark.read.parquet(f"{out}/records").where(F.col("run_id") == first)
                 .select("title", "company").dropDuplicates()
@@ -57,10 +59,13 @@ def test_run_writes_are_consistent_and_rerun_replaces_them(spark, sf001):
     # History grows: postings the first run stored are known to the second.
     assert spark.read.parquet(b.jobs_snapshot).count() >= snapshot.count()
 
+    assert SR.last_successful_run(spark, out).run_id == second
     before = {n: _count(spark, out, n) for n in ["outcomes", "records", "run_log", "digest"]}
     SR.run_collection(spark, sf001, out, first)
     after = {n: _count(spark, out, n) for n in ["outcomes", "records", "run_log", "digest"]}
     assert before == after
+    # Running an older run again leaves the cursor at the later one.
+    assert SR.last_successful_run(spark, out).run_id == second
     assert _count(spark, out, "run_log", first) == 1
     log = spark.read.parquet(f"{out}/run_log").where(F.col("run_id") == first).first()
     assert log.succeeded and log.ended_at >= log.started_at and len(log.queries) > 0
