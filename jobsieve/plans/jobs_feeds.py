@@ -354,25 +354,14 @@ def result_overlap_job(spark: SparkSession, root: str, term_a: str | None = None
                       (F.col("shared") + F.col("only_a") + F.col("only_b")).alias("total"))
 
 
-GRID_LIMIT = 100000
-
-
 def search_grid(terms: DataFrame, locations: DataFrame, pages: int = 1) -> DataFrame:
     """Every search a collection plans: each term in each location, pages 1..``pages``,
     with the query text sent for it.
 
-    The grid is the result, so its size is terms x locations x pages. The
-    locations are a small dimension (cities a collection covers): they are
-    read with a size check and attached to every term as a literal array, so
-    the terms side is never shuffled or joined.
+    The grid is the result: terms x locations x pages rows, whatever makes it.
     """
-    found = [x[0] for x in locations.limit(GRID_LIMIT + 1).collect()]
-    if len(found) > GRID_LIMIT:
-        raise ValueError("search grid has too many locations")
-    locs = F.array(*[F.lit(x).cast("string") for x in found]) if found \
-        else F.array().cast("array<string>")
-    grid = terms.select(F.col(terms.columns[0]).alias("search_term"),
-                        F.explode(locs).alias("search_location"))
+    grid = terms.select(F.col(terms.columns[0]).alias("search_term")).crossJoin(
+        locations.select(F.col(locations.columns[0]).alias("search_location")))
     grid = grid.select("search_term", "search_location",
                        F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page"))
     query = F.concat_ws(" in ", F.col("search_term"), F.col("search_location"))

@@ -5,11 +5,11 @@ comes earlier in (fetched_at, seq) order within the horizon; since suppressed
 postings count as seen too, that is when its immediate predecessor for the
 link is older than the horizon. The result depends only on the data, not on
 arrival order: each micro-batch re-decides the links it touches, using the
-seen-link state of earlier batches. State older than the horizon plus the
-allowed lateness is dropped, so the result is exact for rows that land at
-most ``lateness_days`` after the newest row seen. Decisions are an
-append-only log, one partition per micro-batch; the kept postings are the
-latest decision of each posting.
+seen-link state of earlier batches. Decisions are an append-only log, one partition per
+micro-batch; the kept postings are the latest decision of each posting. State
+older than the horizon plus ``lateness_days`` is dropped: rows that land later
+than that are rare, and for their links the log is read instead, so the result
+is exact however late a row lands.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def kept_postings(spark: SparkSession, decisions_path: str) -> DataFrame:
 
 
 def run_dedupe_stream(spark: SparkSession, source: str, out_dir: str,
-                      lateness_days: int = 60, horizon_days: int = HORIZON_DAYS,
+                      lateness_days: int = 15, horizon_days: int = HORIZON_DAYS,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream to the end of what has landed and return the kept postings.
 
@@ -67,15 +67,24 @@ def run_dedupe_stream(spark: SparkSession, source: str, out_dir: str,
     """
     seen = SnapshotTable(spark, f"{out_dir}/seen", ["seq"], SEEN)
     decisions = f"{out_dir}/decisions"
-    postings = posting_links(stream_table(spark, source, "feed_responses", max_files_per_trigger))
+    landed = stream_table(spark, source, "feed_responses", max_files_per_trigger)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = cut_lineage(batch.dropDuplicates(["seq"]))
+    def sink(responses: DataFrame, batch_id: int) -> None:
+        # Copies are dropped per micro-batch: as a streaming step that would
+        # keep every response number for ever.
+        batch = cut_lineage(posting_links(responses).dropDuplicates(["seq"]))
         prior = seen.current(before=batch_id)
         with_link = batch.where(F.col("link") != "")
         links = with_link.select("link").dropDuplicates()
-        touched = prior.join(links, "link", "left_semi").unionByName(with_link) \
-            .dropDuplicates(["seq"])
+        touched = prior.join(links, "link", "left_semi").unionByName(with_link)
+        reached = prior.agg(F.max("fetched_at")).first()[0]
+        if reached is not None:
+            late = with_link.where(F.col("fetched_at") < F.lit(reached) - F.expr(f"INTERVAL {lateness_days} DAYS"))
+            late = late.select("link").dropDuplicates()
+            if not late.isEmpty():
+                log = spark.read.schema(DECISION).parquet(decisions).where(F.col("batch") < batch_id)
+                touched = touched.unionByName(log.join(late, "link", "left_semi").select(touched.columns))
+        touched = touched.dropDuplicates(["seq"])
         decided = decide_links(touched, horizon_days)
         no_link = batch.where(F.col("link") == "").withColumn("kept", F.lit(True))
         decided.unionByName(no_link).write.mode("overwrite").parquet(
@@ -87,7 +96,7 @@ def run_dedupe_stream(spark: SparkSession, source: str, out_dir: str,
             all_seen = all_seen.where(F.col("fetched_at") >= cutoff)
         all_seen.write.mode("overwrite").parquet(f"{seen.path}/v={batch_id}")
 
-    run_available(postings.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_available(landed.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return kept_postings(spark, decisions)
 
 

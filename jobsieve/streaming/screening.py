@@ -87,16 +87,15 @@ def run_screen_stream(spark: SparkSession, source: str, root: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     table = SnapshotTable(spark, f"{out_dir}/result", ["seq"], RESULT)
     stream = stream_table(spark, source, "feed_responses", max_files_per_trigger)
-    postings = FD.normalize_structured(stream, columns=["company"]).select(
-        "seq", "company", "fetched_at")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(responses: DataFrame, batch_id: int) -> None:
+        batch = FD.normalize_structured(responses, columns=["company"]).select("seq", "company", "fetched_at")
         spans = active_spans(read_table(spark, root, "exclusions"),
                              read_table(spark, root, "exclusion_changes"))
         out = screen_as_of(batch.dropDuplicates(["seq"]), spans)
         table.merge(out.select("seq", "company", "excluded", "matched"), batch_id)
 
-    run_available(postings.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(sink), f"{out_dir}/checkpoint")
     return table.current()
 
 

@@ -20,9 +20,9 @@ def test_out_of_order_batches_with_resume_match_batch_statement(spark, sf001):
     schema = pa.schema([(f.name, types[f.dataType.simpleString()])
                         for f in SCHEMAS["feed_responses"].fields])
     # Newest responses land first, the oldest last: rows arrive up to the
-    # whole span of the data late, so the allowed lateness must cover it.
+    # whole span of the data late, far beyond what the state remembers.
     pdf = pdf.sort_values("fetched_at", ascending=False)
-    lateness = 400
+    lateness = 5
     size = -(-len(pdf) // 3)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(work, "landed")
