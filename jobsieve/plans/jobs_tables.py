@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import derive as DV
 from jobsieve.functions import salary as SAL
-from jobsieve.functions.text import domain_of, employer_key, filled, lower_strip, strip_ws
+from jobsieve.functions.text import blank_to_null, domain_of, employer_key, filled, lower_strip, strip_ws
 from jobsieve.operators import dedupe as DD
 from jobsieve.operators import enrich as EN
 from jobsieve.operators import merge as MG
@@ -22,6 +22,10 @@ from jobsieve.sources.exports import export_records, unreadable_exports
 from jobsieve.sources.tables import Tables
 
 
+# Stored names that stand for no known employer.
+NO_EMPLOYER = ["Unknown Company", "Company not specified", "No company", "Confidential"]
+
+
 def latest(df: DataFrame, column: str):
     return df.agg(F.max(column)).collect()[0][0]
 
@@ -145,9 +149,8 @@ def jobs_added_daily_job(spark: SparkSession, root: str) -> DataFrame:
 def employer_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Employers linked by a shared domain or parent, grouped transitively."""
     j = Tables(spark, root).stored_jobs
-    placeholders = ["Unknown Company", "Company not specified", "No company", "Confidential"]
     nodes = j.select(F.col("company").alias("node")).where(F.col("node").isNotNull()).dropDuplicates()
-    linkable = j.where(~F.col("company").isin(placeholders) & F.col("company").isNotNull())
+    linkable = j.where(~F.col("company").isin(NO_EMPLOYER) & F.col("company").isNotNull())
     by_domain = linkable.select(F.col("company").alias("node"),
                                 F.concat(F.lit("d:"), F.lower("domain")).alias("attr")).where(
         F.lower("domain") != "")
@@ -386,3 +389,40 @@ def upsert_jobs_by_url_job(spark: SparkSession, root: str, as_of=None) -> DataFr
 
 def employer_key_of(df: DataFrame, column: str = "company") -> DataFrame:
     return df.withColumn("key", employer_key(column))
+
+
+def employer_leads(stored_jobs: DataFrame, stored_contacts: DataFrame, exclusions: DataFrame,
+                   rules: DataFrame) -> DataFrame:
+    """Lead list: every hiring employer with its jobs and its best contact.
+
+    Employers are told apart by their comparison key. Jobs that current rules
+    exclude and placeholder employers are left out; a best contact is a minimum
+    over its ranking key, so no employer's contacts are gathered in one task.
+    """
+    open_jobs = SC.history_rescreen(stored_jobs, exclusions, rules).where(
+        F.col("reason").isNull()).select(F.col("id").alias("_open"))
+    jobs = stored_jobs.join(open_jobs, F.col("id") == F.col("_open"), "left_semi")
+    jobs = (jobs.select("id", employer_key("company").alias("employer"), lower_strip("title").alias("title"), "date_added",
+                        F.when(filled("domain"), F.lower("domain")).alias("domain"))
+            .where(filled("employer") & ~F.col("employer").isin([employer_key(F.lit(name)) for name in NO_EMPLOYER])))
+    totals = jobs.groupBy("employer").agg(
+        F.count(F.lit(1)).alias("jobs"), F.countDistinct("title").alias("titles"), F.max("date_added").alias("newest"))
+    domains = (jobs.where("domain is not null").groupBy("employer", "domain").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("employer").agg(F.min(F.struct(-F.col("n"), "domain")).alias("d")).select("employer", "d.domain"))
+
+    people = stored_contacts.where(filled("email")).withColumn(
+        "priority", EN.contact_priority("title", rules)).withColumn(
+        "generic", EN.generic_mailbox("email", rules))
+    people = people.select("job_id", "priority", "generic", F.lower("email").alias("email"), F.col("id").alias("contact_id"),
+                           blank_to_null(strip_ws("name")).alias("name"), F.col("title").alias("contact_title"))
+    best = F.struct("priority", "generic", "email", "contact_id", "name", "contact_title")
+    contacts = (people.join(jobs.select("id", "employer"), F.col("job_id") == F.col("id")).groupBy("employer")
+                .agg(F.countDistinct("email").alias("contacts"), F.min(best).alias("best")))
+    return (totals.join(domains, "employer", "left").join(contacts, "employer", "left")
+            .select("employer", "jobs", "titles", "newest", "domain", F.coalesce("contacts", F.lit(0)).alias("contacts"),
+                    "best.email", "best.name", "best.contact_title"))
+
+
+def employer_leads_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return employer_leads(t.stored_jobs, t.stored_contacts, t.exclusions, t.screen_rules)
