@@ -109,8 +109,8 @@ def build_index(items: list[tuple[int | None, str]]) -> Index:
     most = np.zeros(len(cells))
     np.maximum.at(most, place, impact[~often[code]])
     every = np.arange(len(words) + 1)
-    return Index(words, rare, common, np.searchsorted(cells // blocks, every), cells % blocks, most, np.searchsorted(code, every), segment, impact,
-                 np.array(owner, np.int64), ids, parts)
+    return Index(words, rare, common, np.searchsorted(cells // blocks, every), cells % blocks, most,
+                 np.searchsorted(code, every), segment, impact, np.array(owner, np.int64), ids, parts)
 
 
 def _codes(index: Index, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

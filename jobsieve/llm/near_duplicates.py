@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.llm.components import components
 from jobsieve.llm.staging import staged
-from jobsieve.llm.words import Texts, mix, owners, slices, spans, sums_by_text, texts_of, windows
+from jobsieve.llm.words import Texts, mix, owners, slices, spans, texts_of, windows
 
 TREES = 16
 _DEEPEST = 8
@@ -83,7 +83,8 @@ def _run_sets(column: pa.Array, width: int) -> pa.Array:
     sets = []
     for part in slices(column):
         runs, first, _, _ = _shingles(texts_of(part), width)
-        sets += [np.unique((runs[a:b] >> np.uint64(32)).astype(np.uint32)).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        short = (runs >> np.uint64(32)).astype(np.uint32)
+        sets += [np.unique(short[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
     return pa.array(sets, pa.binary())
 
 
