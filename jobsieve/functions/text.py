@@ -74,12 +74,3 @@ def domain_of(c) -> Column:
     """
     host = F.regexp_replace(host_of(c), "^www\\.", "")
     return F.when(col(c).isNotNull() & (host != ""), host)
-
-
-def contains_any(c, terms) -> Column:
-    """True when the text contains any of the literal terms."""
-    c = col(c)
-    out = F.lit(False)
-    for t in terms:
-        out = out | (F.instr(c, t) > 0)
-    return F.coalesce(out, F.lit(False))

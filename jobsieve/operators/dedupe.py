@@ -59,12 +59,6 @@ def dedupe_postings(postings: DataFrame) -> DataFrame:
     return first_per_key(postings, posting_key())
 
 
-def history_keys(stored_jobs: DataFrame) -> DataFrame:
-    """Distinct lower-cased, untrimmed (title, company) pairs of the history."""
-    return (stored_jobs.select(F.lower("title").alias("_tl"), F.lower("company").alias("_cl"))
-            .dropDuplicates())
-
-
 def known_pairs(pairs: DataFrame, stored_jobs: DataFrame) -> DataFrame:
     """The (``_pt``, ``_pc``) pairs of a batch that occur in the history.
 
@@ -119,22 +113,3 @@ def drop_seen_urls(postings: DataFrame, recent: DataFrame, link: str = "apply_li
     with_link = p.where(F.col("_link") != "")
     kept = with_link.join(recent, with_link["_link"] == recent["url"], "left_anti")
     return no_link.unionByName(kept).drop("_link")
-
-
-def flag_seen_links(items: DataFrame, stored_jobs: DataFrame, start: str, end: str,
-                    link: str = "link", flag: str = "seen") -> DataFrame:
-    """Add ``flag``: the link equals a stored link added between the row's
-    ``start`` and ``end`` timestamps.
-
-    Rows without a link skip the join. The stored side is reduced to distinct
-    (url, date_added) first; the range test rides on the equi-join.
-    """
-    stored = (stored_jobs.select(strip_ws("url").alias("_url"), F.col("date_added").alias("_da"))
-              .where(F.col("_url") != "").dropDuplicates())
-    no_link = items.where(F.coalesce(F.col(link), F.lit("")) == "").withColumn(flag, F.lit(False))
-    with_link = items.where(F.coalesce(F.col(link), F.lit("")) != "")
-    cond = ((with_link[link] == stored["_url"])
-            & stored["_da"].between(with_link[start], with_link[end]))
-    seen = with_link.join(stored, cond, "left_semi").withColumn(flag, F.lit(True))
-    unseen = with_link.join(stored, cond, "left_anti").withColumn(flag, F.lit(False))
-    return no_link.unionByName(seen).unionByName(unseen)

@@ -254,10 +254,6 @@ def enforce_constraints(records: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("contacts", F.size("emails").cast("int"))
 
 
-def split_accepted(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return checked.where("accepted"), checked.where(~F.col("accepted"))
-
-
 def repair_url_collisions(records: DataFrame, stored: DataFrame, as_of) -> DataFrame:
     """Make taken urls unique with a ``t=<epoch ms + k - 1>`` marker."""
     from pyspark.sql import Window

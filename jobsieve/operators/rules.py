@@ -133,10 +133,6 @@ def first_term(text, rules: list[Rule], key=None, mode=None) -> Column:
     return pick(match_index(text, rules, key, mode), [r.term for r in rules])
 
 
-def first_reason(text, rules: list[Rule], key=None, mode=None) -> Column:
-    return pick(match_index(text, rules, key, mode), [r.reason for r in rules])
-
-
 def any_match(text, rules: list[Rule], key=None, mode=None) -> Column:
     return match_index(text, rules, key, mode).isNotNull()
 

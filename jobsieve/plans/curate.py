@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import derive as DV
 from jobsieve.functions import salary as SAL
-from jobsieve.functions.text import employer_key, first_filled, lower_strip
+from jobsieve.functions.text import first_filled
 from jobsieve.operators import rules as R
 from jobsieve.operators.dedupe import flag_later_copies, mark_known_jobs, posting_key
 from jobsieve.operators.screens import pay_word_flag
@@ -70,12 +70,6 @@ def curate_board(responses: DataFrame, rules: DataFrame,
                       "outcome", "reason")
 
 
-def board_errors(responses: DataFrame) -> DataFrame:
-    """Failed board searches as (city, search_term, status, message)."""
-    return FD.response_errors(responses.where(F.col("feed") == "board")).select(
-        "city", "search_term", "status", "message")
-
-
 # ---------------------------------------------------------------- multiboard
 
 def curate_multiboard(responses: DataFrame, rules: DataFrame,
@@ -272,7 +266,3 @@ def infer_location_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     w = with_location(FD.read_web_serp(t.feed_responses), "seq", city_table(t.stored_jobs))
     return w.select("seq", "location")
-
-
-def employer_key_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("key", employer_key("company")).withColumn("lk", lower_strip("company"))

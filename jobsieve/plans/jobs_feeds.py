@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import derive as DV
 from jobsieve.functions import salary as SAL
-from jobsieve.functions.text import domain_of, employer_key, filled, first_filled, lower_strip, strip_ws
+from jobsieve.functions.text import domain_of, employer_key, filled, first_filled, lower_strip
 from jobsieve.operators import dedupe as DD
 from jobsieve.operators import rules as R
 from jobsieve.operators import screens as SC

@@ -387,10 +387,6 @@ def upsert_jobs_by_url_job(spark: SparkSession, root: str, as_of=None) -> DataFr
     return out.select("id", "url", "title", "company", "date_added", "last_updated", "action")
 
 
-def employer_key_of(df: DataFrame, column: str = "company") -> DataFrame:
-    return df.withColumn("key", employer_key(column))
-
-
 def employer_leads(stored_jobs: DataFrame, stored_contacts: DataFrame, exclusions: DataFrame,
                    rules: DataFrame) -> DataFrame:
     """Lead list: every hiring employer with its jobs and its best contact.

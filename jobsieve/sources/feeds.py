@@ -59,10 +59,6 @@ def varr(v, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def is_string(v, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING"
-
-
 def ok_status(feed="feed", status="status") -> Column:
     """Success: 201 for the board feed, any 2xx status for the others."""
     f, s = F.col(feed), F.col(status)

@@ -108,7 +108,3 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-
-def null_safe_key(cols: list[str]):
-    return F.struct(*[F.col(c) for c in cols])

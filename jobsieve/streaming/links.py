@@ -36,13 +36,6 @@ def decide_links(rows: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame
     return rows.withColumn("kept", prev.isNull() | (prev < limit))
 
 
-def dedupe_links_batch(postings: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Batch form: kept postings of (seq, link, fetched_at); '' links are always kept."""
-    no_link = postings.where(F.col("link") == "")
-    decided = decide_links(postings.where(F.col("link") != ""), horizon_days)
-    return no_link.unionByName(decided.where("kept").drop("kept"))
-
-
 def posting_links(responses: DataFrame) -> DataFrame:
     p = FD.normalize_structured(responses, columns=["apply_link"])
     return p.select("seq", strip_ws("apply_link").alias("link"), "fetched_at")
