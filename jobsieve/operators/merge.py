@@ -15,10 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import filled, lower_strip, strip_ws
+from jobsieve.functions.salary import plain_number
+from jobsieve.functions.text import blank_to_null, filled, first_filled, lower_strip, strip_ws
+from jobsieve.operators import rules as R
 
 MAX_TEXT = 255
 
+# Columns of the jobs table that an exported record has no value for.
+NOT_IN_RECORDS = ["parent_company", "contact_name", "contact_title", "email", "linkedin", "company_size"]
+
 
 def stable_id(prefix: str, *parts) -> Column:
     """Deterministic id from key parts: md5 over length-prefixed parts.
@@ -120,7 +125,7 @@ def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> Dat
     b = batch_records(records).where(F.col("title").isNotNull())
     b = b.withColumn("company", F.when(filled("company"), F.col("company"))
                      .otherwise("Unknown Company"))
-    cols = ["salary", "url", "description", "company_domain", "company_website"]
+    cols = ["salary", "url", "description", "company_domain", "company_website", "job_board_date_added"]
     keyed = b.select("file_name", "position", *cols, F.col("title").alias("k_title"),
                      F.col("company").alias("k_company"), F.col("location").alias("k_location"),
                      F.when(F.col("location").isNull(), F.struct("file_name", "position"))
@@ -148,8 +153,11 @@ def upsert_jobs_by_location(stored: DataFrame, records: DataFrame, as_of) -> Dat
         "parent_url": F.when(new, F.col("b_company_website")).otherwise(F.col("parent_url")),
         "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
+        "job_board_date_added": F.when(take, F.col("b_job_board_date_added")).otherwise(F.col("job_board_date_added")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
     }
+    for c in NOT_IN_RECORDS:
+        out[c] = F.when(take, F.lit(None).cast("string")).otherwise(F.col(c))
     rest = [c for c in stored.columns if c not in out]
     return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
@@ -159,7 +167,7 @@ def upsert_jobs_replace(stored: DataFrame, records: DataFrame, as_of) -> DataFra
     from the record and the row looks newly added."""
     as_of = F.lit(as_of).cast("timestamp")
     b = batch_records(records).where(F.col("title").isNotNull() & F.col("company").isNotNull())
-    cols = ["location", "salary", "url", "description", "company_domain", "company_website"]
+    cols = ["location", "salary", "url", "description", "company_domain", "company_website", "job_board_date_added"]
     last = last_per_key(b.withColumnRenamed("title", "k_title").withColumnRenamed(
         "company", "k_company"), ["k_title", "k_company"], cols)
     j = pair_with_batch(stored, last, key_of("title", "company"), key_of("k_title", "k_company"),
@@ -180,11 +188,10 @@ def upsert_jobs_replace(stored: DataFrame, records: DataFrame, as_of) -> DataFra
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "contacts_last_viewed": F.when(take, F.lit(None).cast("timestamp"))
         .otherwise(F.col("contacts_last_viewed")),
+        "job_board_date_added": F.when(take, F.col("b_job_board_date_added")).otherwise(F.col("job_board_date_added")),
         "action": F.when(new, "inserted").when(matched, "replaced").otherwise("unchanged"),
     }
-    blank = ["parent_company", "contact_name", "contact_title", "email", "linkedin",
-             "company_size", "job_board_date_added"]
-    for c in blank:
+    for c in NOT_IN_RECORDS:
         out[c] = F.when(take, F.lit(None).cast("string")).otherwise(F.col(c))
     rest = [c for c in stored.columns if c not in out]
     return j.select(*[e.alias(k) for k, e in out.items()], *rest)
@@ -196,7 +203,7 @@ def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFram
     as_of = F.lit(as_of).cast("timestamp")
     b = batch_records(records).where(F.col("url").isNotNull())
     b = b.withColumn("k_url", strip_ws("url"))
-    cols = ["title", "company", "location", "salary", "description", "company_domain"]
+    cols = ["title", "company", "location", "salary", "description", "company_domain", "company_website"]
     last = last_per_key(b, ["k_url"], cols)
     j = pair_with_batch(stored, last, key_of(strip_ws("url")), key_of("k_url"),
                         {"url": F.col("k_url")})
@@ -211,6 +218,7 @@ def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFram
         "salary": F.when(take, F.col("b_salary")).otherwise(F.col("salary")),
         "job_details": F.when(take, F.col("b_description")).otherwise(F.col("job_details")),
         "domain": F.when(take, F.col("b_company_domain")).otherwise(F.col("domain")),
+        "parent_url": F.when(new, F.col("b_company_website")).otherwise(F.col("parent_url")),
         "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
@@ -296,23 +304,39 @@ def backfill(records: DataFrame, stored: DataFrame, as_of=None) -> DataFrame:
         "contacts", F.when(F.col("status") == "inserted", n).otherwise(0).cast("int"))
 
 
-def backfill_tables(checked: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """(new job rows, new contact rows) of the inserted records."""
-    as_of = F.lit(as_of).cast("timestamp")
-    ins = checked.where(F.col("status") == "inserted").withColumn(
-        "id", stable_id("j", "file_name", "position"))
-    jobs = ins.select("id", "title", "company", F.lit(None).cast("string").alias("parent_company"),
-                      "location", "salary", "url", F.col("description").alias("job_details"),
-                      F.col("company_domain").alias("domain"),
-                      F.col("company_website").alias("parent_url"),
-                      as_of.alias("date_added"), as_of.alias("last_updated"))
-    contacts = ins.select(F.col("id").alias("job_id"), "company", "company_domain",
-                          F.explode("emails").alias("e")).where(filled("e.email")).select(
-        stable_id("c", "job_id", "e.email").alias("id"), "job_id",
-        F.nullif(strip_ws(F.concat_ws(" ", "e.first_name", "e.last_name")), F.lit("")).alias("name"),
-        F.col("e.position").alias("title"), F.col("e.email").alias("email"),
-        as_of.alias("date_added"), as_of.alias("last_updated"), "company",
-        F.col("company_domain").alias("domain"))
+def backfill_rows(checked: DataFrame) -> DataFrame:
+    """The rows that a backfill adds: ``pos`` 0 is the job of an inserted record,
+    the others are its contacts at their places in the record, each address once."""
+    pay = F.when((F.col("salary_min") != 0) & (F.col("salary_max") != 0), F.concat_ws(
+        " ", blank_to_null("salary_currency"), plain_number("salary_min"), F.lit("-"), plain_number("salary_max"),
+        blank_to_null("salary_period")))
+    ins = checked.where(F.col("status") == "inserted").select(
+        "file_name", "position", stable_id("j", "file_name", "position").alias("job_id"), "title", "company",
+        first_filled("location", default="Unknown Location").alias("location"), "url",
+        first_filled("description", default="No description available").alias("details"), pay.alias("salary"),
+        blank_to_null("company_domain").alias("domain"), blank_to_null("company_website").alias("website"), "emails")
+
+    addresses = F.transform("emails", lambda e: e["email"])
+    people = F.filter(F.transform("emails", lambda e, i: F.struct((i + 1).alias("pos"), e.alias("e"))), lambda p: (
+        filled(p["e"]["email"]) & (F.array_position(addresses, p["e"]["email"]) == p["pos"])))
+    contacts = ins.select("file_name", "position", "job_id", "company", "domain", F.explode(people).alias("p")).select(
+        "file_name", "position", "p.pos", "job_id", "company", "domain", F.col("p.e.email").alias("email"),
+        blank_to_null(strip_ws(F.concat_ws(" ", "p.e.first_name", "p.e.last_name"))).alias("name"),
+        F.col("p.e.position").alias("contact_title"))
+    rows = ins.drop("emails").withColumn("pos", F.lit(0)).unionByName(contacts, allowMissingColumns=True)
+    return rows.select("file_name", "position", "pos", "job_id", "title", "company", "location", "url", "details",
+                       "salary", "domain", "website", "email", "name", "contact_title")
+
+
+def backfill_tables(rows: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """(new job rows, new contact rows) in the tables' own columns."""
+    added = [F.lit(as_of).cast("timestamp").alias(c) for c in ("date_added", "last_updated")]
+    jobs = rows.where(F.col("pos") == 0).select(
+        F.col("job_id").alias("id"), "title", "company", "location", "salary", "url", F.col("details").alias("job_details"),
+        "domain", F.col("website").alias("parent_url"), *added)
+    contacts = rows.where(F.col("pos") > 0).select(
+        stable_id("c", "job_id", "email").alias("id"), "job_id", "name", F.col("contact_title").alias("title"), "email",
+        *added, "company", "domain")
     return jobs, contacts
 
 
@@ -327,7 +351,7 @@ def upsert_contacts(candidates: DataFrame, jobs: DataFrame, contacts: DataFrame,
     name = F.nullif(strip_ws(F.concat_ws(" ", F.col("first_name"), F.col("last_name"))), F.lit(""))
     pairs = pairs.select("job_id", "email", F.struct(
         F.col("company"), F.col("email").alias("e"), F.col("first_name"), F.col("last_name"),
-        name.alias("name"), F.col("position").alias("title")).alias("r"))
+        name.alias("name"), F.col("position").alias("title"), F.col("domain")).alias("r"))
     last = pairs.groupBy(F.col("job_id").alias("k_job"), F.col("email").alias("k_email")).agg(
         F.max("r").alias("r"))
     m = pair_with_batch(contacts, last, key_of("job_id", "email"), key_of("k_job", "k_email"),
@@ -343,7 +367,7 @@ def upsert_contacts(candidates: DataFrame, jobs: DataFrame, contacts: DataFrame,
         "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),
         "company": F.when(new, F.col("r.company")).otherwise(F.col("company")),
-        "domain": F.col("domain"),
+        "domain": F.when(new, F.col("r.domain")).otherwise(F.col("domain")),
         "action": F.when(new, "inserted").when(matched, "updated").otherwise("unchanged"),
     }
     return m.select(*[e.alias(k) for k, e in out.items()])
@@ -428,6 +452,31 @@ def update_exclusions(exclusions: DataFrame, changes: DataFrame) -> DataFrame:
                     F.coalesce(F.col("last_change"), F.col("updated_at")).alias("updated_at"))
 
 
+def exclusion_cover(exclusions: DataFrame) -> list[R.Rule]:
+    """Names and parents of active exclusions as rules, smallest exclusion id first.
+
+    People maintain the table, so its names fit the driver.
+    """
+    rows = exclusions.where("is_active").select(
+        "id", F.explode(F.array(lower_strip("company_name"), lower_strip("parent_company"))).alias("name")).where(
+        filled("name")).distinct().collect()
+    return [R.Rule(i, row.name, "substring", False, row.id) for i, row in enumerate(sorted(rows))]
+
+
+def exclusion_effects(jobs: DataFrame, contacts: DataFrame, exclusions: DataFrame, edited: DataFrame) -> DataFrame:
+    """Per stored job: excluded before and after the edits, by which exclusion, and
+    its number of contacts. An exclusion covers an employer whose name contains its
+    name or parent, whatever the case."""
+    name, now = F.lower("company"), exclusion_cover(edited)
+    covered = R.match_index(name, now)
+    counts = contacts.where(F.col("job_id").isNotNull()).groupBy(F.col("job_id").alias("_job")).agg(
+        F.count(F.lit(1)).alias("_contacts"))
+    return jobs.join(counts, F.col("id") == F.col("_job"), "left").select(
+        "id", "company", R.any_match(name, exclusion_cover(exclusions)).alias("before"),
+        covered.isNotNull().alias("after"), R.pick(covered, [r.reason for r in now]).alias("exclusion_id"),
+        F.coalesce("_contacts", F.lit(0)).alias("contacts"))
+
+
 def write_snapshot(df: DataFrame, base: str, snapshot: str, source_paths: list[str] = ()) -> str:
     """Write a table snapshot below ``base`` and return its path.
 

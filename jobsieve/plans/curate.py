@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsieve.functions import derive as DV
 from jobsieve.functions import salary as SAL
-from jobsieve.functions.text import first_filled
+from jobsieve.functions.text import blank_to_null, domain_of, first_filled
 from jobsieve.operators import rules as R
 from jobsieve.operators.dedupe import flag_later_copies, mark_known_jobs, posting_key
 from jobsieve.operators.screens import pay_word_flag
@@ -70,6 +70,31 @@ def curate_board(responses: DataFrame, rules: DataFrame,
                       "outcome", "reason")
 
 
+def board_job_records(responses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Full job records of the postings that the board collection keeps.
+
+    The screens run on narrow rows; only kept postings are then joined, by the
+    ``seq`` that the reader has already shuffled on, with their long texts.
+    """
+    kept = curate_board(responses, rules).where(F.col("outcome") == "kept").select("seq", "title", "company")
+    b = FD.read_board(responses, columns=[
+        "address_short", "full_address", "apply_url", "job_url", "full_description", "posted_date", "job_type",
+        "company_links", "links_doc", "custom_links", "salary_text", "salary_min", "salary_max", "salary_type",
+        "salary_currency", "company_revenue", "company_employees"])
+    website = blank_to_null(F.try_element_at("company_links", F.lit("corporateWebsite")))
+    state = F.try_element_at(F.split("address_short", ", "), F.lit(2))
+    return b.join(kept, "seq").select(
+        "seq", "title", "company",
+        first_filled("address_short", "full_address", default="Location not specified").alias("location"),
+        F.coalesce(state, F.lit("")).alias("state"), first_filled("apply_url", "job_url").alias("url"),
+        F.col("full_description").alias("description"), "posted_date", "job_type",
+        website.alias("website"), domain_of(website).alias("domain"),
+        SAL.salary_label("salary_text", "salary_min", "salary_max", "salary_type", "salary_currency").alias("salary"),
+        DV.company_size("company_revenue", "company_employees").alias("company_size"),
+        DV.linkedin("custom_links", "links_doc").alias("linkedin"),
+        DV.emails_in("full_description").alias("emails"))
+
+
 # ---------------------------------------------------------------- multiboard
 
 def curate_multiboard(responses: DataFrame, rules: DataFrame,
@@ -241,6 +266,11 @@ def curate_board_job(spark: SparkSession, root: str) -> DataFrame:
         "seq", "search_term", "search_location", "title", "company", "outcome", "reason")
 
 
+def board_job_records_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return board_job_records(t.feed_responses, t.screen_rules)
+
+
 def curate_multiboard_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return curate_multiboard(t.feed_responses, t.screen_rules)

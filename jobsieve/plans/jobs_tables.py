@@ -25,6 +25,9 @@ from jobsieve.sources.tables import Tables
 # Stored names that stand for no known employer.
 NO_EMPLOYER = ["Unknown Company", "Company not specified", "No company", "Confidential"]
 
+# Days that a run fetches when no earlier run succeeded.
+FIRST_LOOKBACK_DAYS = 3
+
 
 def latest(df: DataFrame, column: str):
     return df.agg(F.max(column)).collect()[0][0]
@@ -294,20 +297,24 @@ def update_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id", "company_name", "is_active", "reason", "updated_at")
 
 
-def lookback_window_job(spark: SparkSession, root: str) -> DataFrame:
+def lookback_window(run_log: DataFrame) -> DataFrame:
     """Days each run must fetch: since the previous successful run, clamped 1-14."""
-    runs = Tables(spark, root).run_log.select("run_id", "started_at", "succeeded")
+    runs = run_log.select("run_id", "started_at", "succeeded")
     r = latest_earlier(runs, "started_at", "run_id", F.col("succeeded"), "started_at", "prev")
     secs = F.unix_micros("started_at") - F.unix_micros("prev")
     days = F.ceil(secs / F.lit(86400.0 * 1e6))
-    days = F.when(F.col("prev").isNull(), F.lit(3)).otherwise(F.least(F.lit(14),
-                                                                      F.greatest(F.lit(1), days)))
+    days = F.when(F.col("prev").isNull(), F.lit(FIRST_LOOKBACK_DAYS)).otherwise(
+        F.least(F.lit(14), F.greatest(F.lit(1), days)))
     d = F.col("days")
     snapped = (F.when(d <= 2, 1).when(d <= 5, 3).when(d <= 10, 7).otherwise(14))
     return r.select("run_id", days.cast("int").alias("days")).select(
         "run_id", "days", snapped.cast("int").alias("snapped"))
 
 
+def lookback_window_job(spark: SparkSession, root: str) -> DataFrame:
+    return lookback_window(Tables(spark, root).run_log)
+
+
 # ---------------------------------------------------------------- exports and merges
 
 def _records(t: Tables) -> DataFrame:

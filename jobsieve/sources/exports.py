@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.sources.feeds import vnum, vstr
+from jobsieve.functions.text import first_filled
+from jobsieve.sources.feeds import varr, vnum, vstr
 
-CONTACT = "array<struct<email:string,first_name:string,last_name:string,position:string," \
-          "confidence:int,name:string,title:string>>"
 
 RECORD_TEXT_FIELDS = ["title", "company", "location", "description", "salary", "posted_at",
                       "apply_link", "job_id", "source", "scraped_at", "company_website",
@@ -24,6 +23,16 @@ def parsed_exports(export_files: DataFrame) -> DataFrame:
                                arr.isNotNull().alias("readable"))
 
 
+def contact(e: Column) -> Column:
+    """A contact of a record; names are read in either spelling."""
+    return F.struct(
+        vstr(e, "$.email").alias("email"),
+        first_filled(vstr(e, "$.first_name"), vstr(e, "$.firstName")).alias("first_name"),
+        first_filled(vstr(e, "$.last_name"), vstr(e, "$.lastName")).alias("last_name"),
+        vstr(e, "$.position").alias("position"),
+        F.try_variant_get(e, "$.confidence", "int").alias("confidence"))
+
+
 def export_records(export_files: DataFrame) -> DataFrame:
     """One row per record of every readable file, parsed against the record schema.
 
@@ -34,7 +43,7 @@ def export_records(export_files: DataFrame) -> DataFrame:
     r = p.select("file_name", F.posexplode("records").alias("position", "rec"))
     rec = F.col("rec")
     fields = [vstr(rec, f"$.{f}").alias(f) for f in RECORD_TEXT_FIELDS]
-    emails = F.coalesce(F.try_variant_get(rec, "$.emails", CONTACT), F.array().cast(CONTACT))
+    emails = F.transform(F.coalesce(varr(rec, "$.emails"), F.array()), contact)
     return r.select("file_name", F.col("position").cast("int").alias("position"), *fields,
                     vnum(rec, "$.salary_min").alias("salary_min"),
                     vnum(rec, "$.salary_max").alias("salary_max"),

@@ -204,6 +204,12 @@ def board_fields(item: Column) -> dict[str, Column]:
                                           "array<struct<name:string,url:string>>"),
         "job_types": F.try_variant_get(item, "$.jobType", "array<string>"),
         "date_published": s("$.datePublished"),
+        "posted_date": first_filled(s("$.postedDate"), s("$.datePublished"), default=""),
+        "full_description": first_filled(s("$.descriptionHtml"), s("$.description"), default=""),
+        "job_type": first_filled(
+            F.array_join(F.try_variant_get(item, "$.jobType", "array<string>"), ", "),
+            F.when(F.schema_of_variant(F.try_variant_get(item, "$.jobType", "variant")) == "STRING", s("$.jobType")),
+            default="Full-time"),
     }
 
 
