@@ -38,6 +38,13 @@ def salary_range(text) -> Column:
                     F.when(has, period).alias("salary_period"))
 
 
+def numeric_or_text_pay(text, smin, smax) -> Column:
+    """Numeric annual pay where a posting has any, else what its pay text says."""
+    smin, smax = col(smin), col(smax)
+    numeric = F.struct(smin.alias("salary_min"), smax.alias("salary_max"), F.lit("year").alias("salary_period"))
+    return F.when(smin.isNull() & smax.isNull(), salary_range(text)).otherwise(numeric)
+
+
 def leading_salary(text) -> Column:
     """(salary_min, salary_max): the first amount, and the first one after a hyphen."""
     text = col(text)

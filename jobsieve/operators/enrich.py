@@ -86,13 +86,17 @@ def rank_contacts(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
     """Per group: the best-ranked row per lower address, then ranked from 1.
 
+    Of rows that rank equally the smallest position and name count, nulls last.
     The best row per (group, lower address) is a grouped minimum of the
     ranking key (combined map-side); the ranking itself splits large groups
     over several tasks (:func:`contact_rank`).
     """
     cols = [x for x in c.columns if x not in (group,)]
     best_key = F.struct(F.col("priority"), (-F.coalesce(F.col("confidence"), F.lit(0))).alias("_c"),
-                        F.col("generic"), F.col("email"),
+                        F.col("generic"),
+                        *[part.alias(f"_{name}_{i}") for name in ("position", "first_name", "last_name")
+                          for i, part in enumerate((F.col(name).isNull(), F.col(name)))],
+                        F.col("email"),
                         *[F.col(x).alias(f"_v_{x}") for x in cols])
     best = c.groupBy(F.col(group).alias(group), F.lower("email").alias("_le")).agg(
         F.min(best_key).alias("_b"))

@@ -227,28 +227,31 @@ def upsert_jobs_by_url(stored: DataFrame, records: DataFrame, as_of) -> DataFram
     return j.select(*[e.alias(k) for k, e in out.items()], *rest)
 
 
-def first_url_flags(batch: DataFrame, stored: DataFrame, flag: str = "url_taken") -> DataFrame:
-    """Add ``flag``: the url equals a stored url or the url of an earlier record."""
+def first_url_flags(batch: DataFrame, stored: DataFrame, flag: str = "url_taken",
+                    within: str | None = None) -> DataFrame:
+    """Add ``flag``: the url equals a stored url or the url of an earlier record,
+    with ``within`` of an earlier record that shares that column."""
+    group = F.col(within) if within else F.lit("")
     # Stored urls are looked up only for the batch's urls (the batch is the
     # build side), so the stored table is scanned, not de-duplicated whole.
     batch_urls = batch.select(F.col("url").alias("_bu")).where(F.col("_bu").isNotNull())
     stored_urls = (stored.select(F.col("url").alias("_su")).where(F.col("_su").isNotNull())
                    .join(batch_urls, F.col("_su") == F.col("_bu"), "left_semi")
                    .dropDuplicates().withColumn("_in_stored", F.lit(True)))
-    firsts = batch.where(F.col("url").isNotNull()).groupBy(F.col("url").alias("_fu")).agg(
+    firsts = batch.where(F.col("url").isNotNull()).groupBy(F.col("url").alias("_fu"), group.alias("_fg")).agg(
         F.min(F.struct("file_name", "position")).alias("_first"))
     b = batch.join(stored_urls, batch["url"] == stored_urls["_su"], "left") \
-        .join(firsts, batch["url"] == firsts["_fu"], "left")
+        .join(firsts, (F.col("url") == F.col("_fu")) & (group == F.col("_fg")), "left")
     earlier = F.struct("file_name", "position") > F.col("_first")
     taken = F.col("url").isNotNull() & (F.coalesce(F.col("_in_stored"), F.lit(False))
                                         | F.coalesce(earlier, F.lit(False)))
-    return b.withColumn(flag, taken).drop("_su", "_in_stored", "_fu", "_first")
+    return b.withColumn(flag, taken).drop("_su", "_in_stored", "_fu", "_fg", "_first")
 
 
-def enforce_constraints(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Accept or reject each record with all its contacts; first failing rule wins."""
-    b = batch_records(records)
-    b = first_url_flags(b, stored)
+def enforce_constraints(records: DataFrame, stored: DataFrame, within: str | None = None) -> DataFrame:
+    """Accept or reject each record with all its contacts; first failing rule wins.
+    ``within`` names the column that tells several batches apart."""
+    b = first_url_flags(batch_records(records), stored, within=within)
     too_long = F.lit(False)
     for c in ["title", "company", "location", "salary"]:
         too_long = too_long | F.coalesce(F.length(c) > MAX_TEXT, F.lit(False))

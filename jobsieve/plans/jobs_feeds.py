@@ -178,16 +178,12 @@ def search_postings_job(spark: SparkSession, root: str, countries=("US",),
 
 
 def to_output_records_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 22-field output record, carrying feed fields through."""
+    """The output record of every posting, carrying feed fields through."""
     p = FD.normalize_structured(Tables(spark, root).feed_responses)
-    parsed_pay = SAL.salary_range("salary")
-    use_text = F.col("salary_min").isNull() & F.col("salary_max").isNull()
+    pay = SAL.numeric_or_text_pay("salary", "salary_min", "salary_max")
     return p.select(
         "seq", "title", "company",
-        F.when(use_text, parsed_pay["salary_min"]).otherwise(F.col("salary_min")).alias("salary_min"),
-        F.when(use_text, parsed_pay["salary_max"]).otherwise(F.col("salary_max")).alias("salary_max"),
-        F.when(use_text, parsed_pay["salary_period"]).otherwise(F.col("salary_period"))
-        .alias("salary_period"),
+        *[pay[c].alias(c) for c in ("salary_min", "salary_max", "salary_period")],
         F.coalesce(domain_of("company_website"), F.lit("")).alias("company_domain"),
         "skills",
         F.when(F.col("apply_link") != "", F.array(F.struct(

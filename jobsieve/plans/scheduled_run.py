@@ -5,8 +5,9 @@ whole job and stores what it produces below an output folder:
 
 ``outcomes/``    the fate of every item (partitioned by run_id);
 ``quarantine/``  failed responses as (city, term, status, message) records;
-``records/``     output records of the new postings, with employer websites;
-``jobs/``        the next snapshot of the jobs table, new postings upserted;
+``records/``     output records of the new postings, with employer websites and,
+                 for those that the jobs table's rules reject, the reason;
+``jobs/``        the next snapshot of the jobs table, accepted postings added;
 ``contacts/``    the next snapshot of the contacts table with the contacts
                  found for the jobs this run inserted;
 ``run_log/``     one row per run: start, end, success flag, queries, errors;
@@ -28,11 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsieve.functions.text import domain_of, filled
-from jobsieve.operators import merge as MG
-from jobsieve.operators.enrich import best_website
-from jobsieve.operators.screens import PLACEHOLDER_EMPLOYERS
 from jobsieve.plans import ingest as I
+from jobsieve.plans import run_outputs as RO
 from jobsieve.plans import runs as RN
 from jobsieve.sources import feeds as FD
 from jobsieve.sources.tables import ERROR_RECORD, read_table
@@ -58,37 +56,6 @@ def _write_run_partition(df: DataFrame, path: str) -> None:
      .partitionBy("run_id").parquet(path))
 
 
-def with_websites(new_postings: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``website``: the feed's own employer website, else the employer's
-    best search result; placeholder employers are never looked up."""
-    own = F.when(filled("company_website"), F.col("company_website"))
-    best = best_website(candidates, rules).select(F.col("company").alias("_c"),
-                                                  F.col("website").alias("_w"))
-    look = ~F.col("company").isin(PLACEHOLDER_EMPLOYERS) & own.isNull()
-    key = F.when(look, F.col("company"))
-    j = new_postings.join(best, key == best["_c"], "left")
-    return j.withColumn("website", F.coalesce(own, F.col("_w"))).drop("_c", "_w")
-
-
-def output_records(new_postings: DataFrame) -> DataFrame:
-    """Output records of new postings, shaped for the jobs-table merge.
-
-    Pay is rounded half up; a posting without numeric pay keeps its text.
-    ``file_name``/``position`` carry the batch order (run, seq).
-    """
-    def rounded(c):
-        return F.floor(F.col(c) + 0.5).cast("double")
-    return new_postings.select(
-        "run_id", "seq", F.coalesce(F.col("title"), F.lit("No title")).alias("title"), "company", "location", "salary",
-        rounded("salary_min").alias("salary_min"), rounded("salary_max").alias("salary_max"),
-        F.coalesce(F.col("apply_link"), F.lit("")).alias("apply_link"),
-        F.coalesce(F.col("description"), F.lit("")).alias("description"),
-        F.coalesce(F.col("website"), F.lit("")).alias("company_website"),
-        F.coalesce(domain_of("website"), F.lit("")).alias("company_domain"),
-        "job_id", "posted_at", "experience_level", "schedule", "skills",
-        F.col("run_id").alias("file_name"), F.col("seq").alias("position"))
-
-
 def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
                    jobs_path: str | None = None, test_mode: bool = False,
                    floor: float = I.PAY_FLOOR, contacts_path: str | None = None) -> RunOutput:
@@ -121,32 +88,23 @@ def run_collection(spark: SparkSession, root: str, out_dir: str, run_id: str,
 
         _write_run_partition(FD.response_errors(responses), f"{out_dir}/quarantine")
 
-        # Descriptions are long, so only those of new postings are fetched.
-        texts = FD.normalize_structured(responses, columns=["description"]).select("seq", "description")
-        new = out.where(F.col("outcome") == "new").join(texts, "seq", "left")
-        new = with_websites(new, candidates, rules)
-        records = output_records(new)
-        _write_run_partition(records, f"{out_dir}/records")
-        records = spark.read.parquet(f"{out_dir}/records").where(F.col("run_id") == run_id)
-
-        merged = MG.upsert_jobs(stored, records.drop("run_id"), run_start)
-        merged.drop("action").write.mode("overwrite").parquet(jobs_snapshot)
-
-        # Contacts of the jobs this run inserted, merged into the contacts
-        # table by (job, address); the next contacts table is a snapshot too.
-        inserted = merged.where(F.col("action") == "inserted").select("id", "domain")
-        contacts = (spark.read.parquet(contacts_path) if contacts_path
-                    else read_table(spark, root, "stored_contacts"))
-        next_contacts = MG.upsert_contacts(read_table(spark, root, "contact_candidates"),
-                                           inserted, contacts, run_start)
-        next_contacts.drop("action").write.mode("overwrite").parquet(
-            f"{out_dir}/contacts/snapshot={run_id}")
+        records = RO.run_records(out, responses, candidates, rules)
+        checked = RO.checked_records(records, stored)
+        _write_run_partition(checked, f"{out_dir}/records")
+        accepted = spark.read.parquet(f"{out_dir}/records").where((F.col("run_id") == run_id) & F.col("accepted"))
+
+        people = read_table(spark, root, "contact_candidates")
+        found = RO.run_contacts(accepted, people, rules)
+        contacts = spark.read.parquet(contacts_path) if contacts_path else read_table(spark, root, "stored_contacts")
+        next_jobs, next_contacts = RO.next_tables(accepted, found, stored, contacts)
+        next_jobs.write.mode("overwrite").parquet(jobs_snapshot)
+        next_contacts.write.mode("overwrite").parquet(f"{out_dir}/contacts/snapshot={run_id}")
 
         # The log row already holds the failed responses, so the digest gets none.
         log = _log_row(responses, run_id, run_start, True)
         summary = RN.run_summary(out, log)
-        digest = RN.run_digest(summary, RN.top_per_section(out, responses),
-                               responses.where(F.lit(False)), test_mode)
+        top = RN.with_contact_counts(RN.top_per_section(out, responses), candidates, people, rules)
+        digest = RN.run_digest(summary, top, responses.where(F.lit(False)), test_mode)
         _write_run_partition(digest, f"{out_dir}/digest")
 
         last = last_successful_run(spark, out_dir)

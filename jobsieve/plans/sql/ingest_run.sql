@@ -38,20 +38,20 @@ items AS (
 ),
 fields AS (
   SELECT run_id, seq,
-         coalesce(nullif(json_extract_string(it, '$.title'), ''), nullif(json_extract_string(it, '$.job_title'), '')) AS title,
+         coalesce(nullif(json_extract_string(it, '$.title'), ''), nullif(json_extract_string(it, '$.job_title'), ''), 'No title') AS title,
          coalesce(nullif(json_extract_string(it, '$.company_name'), ''), nullif(json_extract_string(it, '$.company'), ''), 'Unknown Company') AS company,
          regexp_replace(coalesce(nullif(json_extract_string(it, '$.apply_url'), ''), nullif(json_extract_string(it, '$.url'), ''),
-                                 nullif(json_extract_string(it, '$.job_url'), '')),
+                                 nullif(json_extract_string(it, '$.job_url'), ''), ''),
                         '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+$', '', 'g') AS apply_link,
          coalesce(nullif(json_extract_string(it, '$.salary_text'), ''), nullif(json_extract_string(it, '$.compensation_text'), ''),
                   nullif(json_extract_string(it, '$.salary_string'), '')) AS salary,
-         coalesce(
+         floor(0.5 + coalesce(
            CASE WHEN json_type(it, '$.compensation_annual_min_usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                  AND CAST(json_extract(it, '$.compensation_annual_min_usd') AS DOUBLE) <> 0
                 THEN CAST(json_extract(it, '$.compensation_annual_min_usd') AS DOUBLE) END,
            CASE WHEN json_type(it, '$.salary_min_usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                  AND CAST(json_extract(it, '$.salary_min_usd') AS DOUBLE) <> 0
-                THEN CAST(json_extract(it, '$.salary_min_usd') AS DOUBLE) END) AS salary_min
+                THEN CAST(json_extract(it, '$.salary_min_usd') AS DOUBLE) END)) AS salary_min
   FROM items
 ),
 starts AS (

@@ -41,9 +41,8 @@ def test_run_writes_are_consistent_and_rerun_replaces_them(spark, sf001):
     records = spark.read.parquet(f"{out}/records").where(F.col("run_id") == first)
     assert records.where("description <> ''").count() > 0 and records.where("title is null").count() == 0
     snapshot = spark.read.parquet(a.jobs_snapshot)
-    inserted = (spark.read.parquet(f"{out}/records").where(F.col("run_id") == first)
-                .select("title", "company").dropDuplicates()
-                .join(stored, ["title", "company"], "left_anti").count())
+    inserted = records.where("accepted").count()
+    assert inserted > 0 and records.where("accepted = (reason is not null)").count() == 0
     assert snapshot.count() == stored.count() + inserted
     assert snapshot.select("id").distinct().count() == snapshot.count()
 
