@@ -32,7 +32,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    leaks = leaked_items(F.col("text"), queries.table(spark, folder, "benchmark"))
+    leaks = leaked_items(F.col("text"), queries.table(spark, folder, "benchmark"), answered=False)
     return docs.where(F.size(leaks) == 0)
 
 

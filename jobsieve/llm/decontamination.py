@@ -6,6 +6,8 @@ Every passage of every document is a query. As in block-max WAND, a passage is
 scored against a block only if its words' block maxima could reach the
 threshold; whatever reaches it is retrieved. An item is reported when both its
 question and its answer are then found in the document, word run by word run.
+Items that are plain passages have no answer to miss: they are also reported
+when enough of their word runs as a whole are found.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ _PASSAGE = 2 * _SEGMENT
 
 _BLOCK = 16
 _RUN = 3
+
+# In a part of up to so many words, one changed word breaks a large share of the runs.
+_SHORT = 3 * _RUN
+
 _K1, _B = 1.2, 0.75
 
 # Items of fewer words than this can't be told from ordinary text.
@@ -63,12 +69,18 @@ class Index(NamedTuple):
 
 
 def _share_found(part: np.ndarray, text: np.ndarray) -> float:
-    """Share of a part's word runs that stand in a text; 1 for an empty part."""
+    """Share of a part's word runs that stand in a text; 1 for an empty part. For
+    a short part, the share of its words in the best stretch of its length counts
+    if it is larger."""
     width = min(_RUN, len(part))
     if not width:
         return 1.0
     runs, there = (windows(hashes, np.array([0, len(hashes)]), width)[0] for hashes in (part, text))
-    return float(np.isin(runs, there).mean())
+    share = float(np.isin(runs, there).mean())
+    if share < 1 and len(part) <= _SHORT:
+        held = np.concatenate([[0], np.cumsum(np.isin(text, part)), np.full(len(part), np.isin(text, part).sum())])
+        share = max(share, float((held[len(part):] - held[:-len(part)]).max()) / len(part))
+    return share
 
 
 def _question_and_answer(text: str) -> tuple[str, str]:
@@ -173,27 +185,30 @@ def _retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, threshold: fl
     return found[fresh]
 
 
-def _leaks(texts: Texts, index: Index, threshold: float, overlap: float) -> list[list[dict]]:
+def _leaks(texts: Texts, index: Index, threshold: float, overlap: float, answered: bool) -> list[list[dict]]:
     words = spans(texts, _WORD, lower=True)
     leaks: list[list[dict]] = [[] for _ in range(len(texts.bounds) - 1)]
     if not index.ids:
         return leaks
     for text, item, score in _retrieve(index, words.hash, words.first, threshold).tolist():
         own = words.hash[words.first[int(text)]:words.first[int(text) + 1]]
-        question, answer = (_share_found(part, own) for part in index.parts[int(item)])
-        if min(question, answer) >= overlap:
+        parts = index.parts[int(item)]
+        question, answer = (_share_found(part, own) for part in parts)
+        if min(question, answer) >= overlap or not answered and _share_found(np.concatenate(parts), own) >= overlap:
             leaks[int(text)].append({"item_id": index.ids[int(item)], "score": min(score, 1.0),
                                      "question_overlap": question, "answer_overlap": answer})
     return leaks
 
 
 def leaked_items(text: Column, items: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                 threshold: float = 0.7, overlap: float = 0.6) -> Column:
+                 threshold: float = 0.7, overlap: float = 0.6, answered: bool = True) -> Column:
     """Array of the test items that each whole text holds, with their BM25
     score and the shares of question and answer found (0 to 1).
 
     The text's passages are searched for all items that score ``threshold`` or
-    more. Indexes reach the tasks in parts of about 16 million characters of
+    more. The last sentence of an item is its answer, which a text must hold too;
+    if the items are not ``answered`` but plain passages, a text may lack any part
+    as long as it holds ``overlap`` of the whole. Indexes reach the tasks in parts of about 16 million characters of
     items, so a large benchmark means more searches, not larger ones. Null and
     empty texts hold nothing; items that are null or shorter than five words are
     never found; repeated items are each found; a null id stays null.
@@ -207,13 +222,13 @@ def leaked_items(text: Column, items: DataFrame, item_id: str = "item_id", item_
     for part in range(count):
         own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == part)
         index = build_index(sorted(map(tuple, own.collect()), key=lambda row: (row[0] is None, row[0], row[1])))
-        found.append(F.arrow_udf(_search(index, threshold, overlap), kind)(text.cast("string")))
+        found.append(F.arrow_udf(_search(index, threshold, overlap, answered), kind)(text.cast("string")))
     return found[0] if count == 1 else F.concat(*found)
 
 
-def _search(index: Index, threshold: float, overlap: float):
+def _search(index: Index, threshold: float, overlap: float, answered: bool):
     def search(column: pa.Array) -> pa.Array:
         fields = [("item_id", pa.int64()), *((name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap"))]
-        return pa.array([leaks for part in slices(column) for leaks in _leaks(texts_of(part), index, threshold, overlap)],
+        return pa.array([leaks for part in slices(column) for leaks in _leaks(texts_of(part), index, threshold, overlap, answered)],
                         pa.list_(pa.struct(fields)))
     return search

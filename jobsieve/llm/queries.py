@@ -83,7 +83,7 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each document and benchmark item that the document holds."""
     docs = table(spark, folder, "documents")
-    leaks = leaked_items(F.col("text"), table(spark, folder, "benchmark"))
+    leaks = leaked_items(F.col("text"), table(spark, folder, "benchmark"), answered=False)
     return docs.select("doc_id", F.inline(leaks))
 
 

@@ -22,3 +22,24 @@ def test_planted_items_are_found(spark, docs):
         [(100 + i, i) for i in range(30)] + [(203, 3)] * 2)
     nothing = frame.select(F.size(leaked_items(F.col("text"), benchmark.limit(0))).alias("n")).distinct().collect()
     assert [row.n for row in nothing] == [0]
+
+
+def test_edited_and_cut_passages_are_found(spark, docs):
+    rng = random.Random(3)
+    text = lambda size: " ".join(f"word{rng.randrange(5000)}" for _ in range(size))
+    items = [(i, f"{text(24)}. {text(1 + i % 8)}.") for i in range(40)]
+    edited, cut = [], []
+    for i, item in items:
+        words = item.split()
+        words[-1 - (i % 8) // 2] = "changed."
+        edited.append((i, f"{text(90)} {' '.join(words)} {text(90)}"))
+        cut.append((100 + i, f"{text(90)} {item.split('.')[0]}. {text(90)}"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found(rows, **options):
+        leaks = leaked_items(F.col("text"), benchmark, **options)
+        return sorted(map(tuple, docs(rows).select("doc_id", F.inline(leaks)).select("doc_id", "item_id").collect()))
+
+    assert found(edited + cut, answered=False) == [(i, i) for i in range(40)] + [(100 + i, i) for i in range(40)]
+    # An answer of three words or more is still there when one of them has changed.
+    assert found(edited + cut) == [(i, i) for i in range(40) if i % 8 > 1]
