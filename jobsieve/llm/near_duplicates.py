@@ -38,6 +38,16 @@ def prefix_length(threshold: float, recall: float) -> int:
     return length
 
 
+def _ranks(runs: np.ndarray, mask: np.uint32) -> np.ndarray:
+    """The place of each run hash in the order that ``mask`` stands for. The
+    masked hashes are scrambled, as the smallest of them alone would not fall on
+    each run of a short text equally often."""
+    ranks = (runs ^ mask) * np.uint32(0x85EBCA6B)
+    ranks ^= ranks >> np.uint32(15)
+    ranks *= np.uint32(0xC2B2AE35)
+    return ranks ^ (ranks >> np.uint32(16))
+
+
 def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the word runs of each text with their bounds, the words'
     bounds, and a hash of each text's whole word sequence. A text shorter than
@@ -66,7 +76,7 @@ def _signatures(column: pa.Array, width: int, length: int) -> pa.Array:
         for tree in range(TREES if len(runs) else 0):
             label = np.full(filled.sum(), tree, np.uint64)
             for mask in _MASKS[tree, :length]:
-                label = mix(label + np.minimum.reduceat(short ^ mask, first[:-1][filled]))
+                label = mix(label + np.minimum.reduceat(_ranks(short, mask), first[:-1][filled]))
             nodes[filled, tree] = label
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(filled * TREES)]), pa.int32()),

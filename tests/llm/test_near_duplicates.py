@@ -52,3 +52,11 @@ def test_one_of_each_class_stays(docs):
     assert sorted(row.doc_id for row in kept.collect() if row.doc_id is not None) == sorted({name for _, name, _ in _expected(rows)})
     assert kept.where("doc_id is null").count() == 1
     assert near_duplicates(docs([])).count() == 0
+
+
+def test_short_texts_meet_as_often_as_promised(docs):
+    rng = random.Random(6)
+    texts = [[f"w{rng.randrange(10 ** 6)}" for _ in range(9)] for _ in range(2000)]
+    rows = [(2 * i + end, " ".join(words[:9 - end])) for i, words in enumerate(texts) for end in (0, 1)]
+    linked = near_duplicates(docs(rows)).where("n_links = 1 and class_id = doc_id - doc_id % 2").count()
+    assert linked >= 0.998 * len(rows)
