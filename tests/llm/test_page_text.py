@@ -31,3 +31,9 @@ def test_labeller_of_no_pages(spark):
 def test_blocks_of_broken_markup():
     assert [block.text for block in blocks_of("a<p>b<i>c</p></div>d<!-- x -->e<script>f")] == ["a", "bc", "de"]
     assert [block.text for block in blocks_of("1 < 2 <p>x &lt;b&gt;")] == ["1 < 2", "x <b>"]
+
+
+def test_text_after_custom_and_empty_elements_stays():
+    for markup in ("<svg-icon></svg-icon>", "<select-menu>", "<template-card />", "<svg/>", '<svg class="a>b" />',
+                   "<svg><path d='M0'/>x</svg>", "<SELECT><option>x</SELECT>"):
+        assert [block.text for block in blocks_of(f"<p>a</p>{markup}<p>b</p><svg>x</svg><p>c</p>")] == ["a", "b", "c"], markup
