@@ -165,20 +165,25 @@ def exclusions_by_reason(curated: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- web results
 
+# Letters of any script, with the accents that may follow them as characters of their own.
+LETTERS = r"\p{L}\p{M}"
+
+
 def city_table(stored_jobs: DataFrame) -> DataFrame:
     """Distinct known city names, lower-cased, from stored locations ("City, ST"),
     with their word count. Grows with the data, so it is joined, never collected."""
     city = F.lower(F.trim(F.substring_index("location", ",", 1)))
     return (stored_jobs.select(city.alias("city"))
-            .where(F.col("city").rlike("^[a-z][a-z .'-]{2,}$")).dropDuplicates()
+            .where(F.col("city").rlike(rf"^\p{{L}}[{LETTERS} .'’-]{{2,}}$")).dropDuplicates()
             .select("city", F.size(F.split("city", " ")).alias("words")))
 
 
 # "in" / "at" / "located in" as whole words, then a short "place, st" phrase.
-PLACE_AFTER_WORD = r"(?i)\b(?:located in|in|at)\s+([a-z][a-z .'-]{1,40}?,\s*[a-z]{2})\b"
+PLACE_AFTER_WORD = (rf"(?i)(?<![{LETTERS}\w])(?:located in|in|at)\s+"
+                    rf"(\p{{L}}[{LETTERS} .'’-]{{1,40}}?,\s*[a-z]{{2}})(?![{LETTERS}\w])")
 
 # Words as city names spell them: a letter, then letters, dots, apostrophes or hyphens.
-CITY_WORD = r"[a-z][a-z.'-]*"
+CITY_WORD = rf"\p{{L}}[{LETTERS}.'’-]*"
 
 
 def result_text(title, snippet) -> Column:

@@ -4,10 +4,13 @@ import re
 
 from pyspark.sql import functions as F
 
-from jobsieve.plans.curate import CITY_WORD, city_table, leftmost_city
+from jobsieve.plans.curate import city_table, leftmost_city, with_location
 
 CITIES = ["new york", "york", "st. louis", "san jose", "san", "winston-salem", "coeur d'alene",
-          "austin"]
+          "austin", "cañon city", "montréal"]
+
+# A letter, then letters, dots, apostrophes or hyphens.
+CITY_WORD = r"[^\W\d_](?:[^\W\d_]|[.'’-])*"
 
 
 def brute_force(text, cities):
@@ -37,6 +40,8 @@ def test_leftmost_city_matches_brute_force(spark):
         "newyork is one word; austin.",
         "work in austin. apply in san jose.",
         "  AUSTIN  upper case text is lowered first",
+        "cook for CAÑON CITY, then austin",
+        "a montréal-style bagel shop; montréal.",
     ]
     rows = spark.createDataFrame(list(enumerate(texts)), "seq long, text string")
     cities = city_table(stored)
@@ -44,3 +49,13 @@ def test_leftmost_city_matches_brute_force(spark):
     names = {r.city for r in cities.collect()}
     for seq, text in enumerate(texts):
         assert got.get(seq) == brute_force((text or "").lower(), names), text
+
+
+def test_accented_places_are_inferred(spark):
+    cities = city_table(spark.createDataFrame([("Cañon City, CO",), ("Austin, TX",)], "location string"))
+    snippets = {"Cook wanted, Cañon City": "cañon city", "A job in Cañon City, CO.": "cañon city, co",
+                "Work at Española, NM": "española, nm", "No place": "Denver, CO"}
+    rows = spark.createDataFrame([(i, "Chef", text, "Denver, CO") for i, text in enumerate(snippets)],
+                                 "seq long, title string, snippet string, search_location string")
+    found = {row.seq: row.location for row in with_location(rows, "seq", cities).collect()}
+    assert [found[i] for i in range(len(snippets))] == list(snippets.values())
