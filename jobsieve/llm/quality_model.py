@@ -46,15 +46,14 @@ def _features(texts: Texts) -> tuple[list[np.ndarray], np.ndarray]:
         np.cumsum(table[texts.data], out=total[1:])
         counts.append(total[words.end] - total[words.start])
     upper, lower, digit, stops, signs = counts
+    # Neighbours and repeats never reach back into the text before.
+    place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], np.diff(words.first))
     near = np.zeros(len(words.hash), np.int64)
     for back in range(1, _NEAR + 1):
-        near[back:] |= words.hash[back:] == words.hash[:-back]
-    if len(near):
-        fresh = words.first[:-1][np.diff(words.first) > 0]
-        near[fresh] = 0
+        near[back:] |= (words.hash[back:] == words.hash[:-back]) & (place[back:] >= back)
     form = ((upper > 0) + 2 * (upper > 1) + 4 * (lower > 0) + 8 * (digit > 0) + 16 * (stops > 0)
             + 32 * (signs > 0) + 64 * (signs > 1) + 128 * near).astype(np.uint64)
-    previous = lambda values: np.concatenate([values[:1] * 0, values[:-1]])
+    previous = lambda values: np.where(place > 0, np.roll(values, 1), np.uint64(0))
     kinds = [words.hash, words.hash + previous(words.hash) * np.uint64(3), form,
              form + (previous(form) << np.uint64(8)) + np.uint64(1 << 30),
              form + (previous(form) << np.uint64(8)) + (previous(previous(form)) << np.uint64(16)) + np.uint64(1 << 31)]

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from jobsieve.llm.quality_model import quality_score, train_quality
+from jobsieve.llm.quality_model import BUCKETS, quality_score, train_quality
 from jobsieve.llm.quality_rules import ablation, passes, rule_ledger
 
 
@@ -48,3 +50,13 @@ def test_classifier_tells_unseen_texts_apart(spark, docs):
 def test_classifier_without_labels(docs, spark):
     weights = train_quality(docs([(1, "a")]), spark.createDataFrame([], "doc_id long, quality int"), F.lit(True))
     assert docs([(1, "a")]).select(quality_score(F.col("text"), weights)).first()[0] == 0.5
+
+
+def test_score_is_the_same_after_any_other_text(docs):
+    weights = np.random.default_rng(4).normal(size=BUCKETS + 1).astype(np.float32)
+    texts = ["one two", "two one", "Two, three one two", "", "one", "three"]
+    score = quality_score(F.col("text"), weights).alias("score")
+    alone = [docs([(0, text)]).select(score).first().score for text in texts]
+    for order in (range(6), range(5, -1, -1)):
+        together = docs([(i, texts[i]) for i in order]).coalesce(1).select("doc_id", score).collect()
+        assert {row.doc_id: row.score for row in together} == pytest.approx(dict(enumerate(alone)))
