@@ -1,9 +1,9 @@
-"""Similarity join of documents on word n-grams, with a MinHash LSH forest.
+"""Similarity join of documents on word n-grams, with banded MinHash signatures.
 
 Copies are joined first, so that later steps see each text once. Every text then
-has one short MinHash signature per tree. Texts that share a signature's prefix
-meet in a node of that tree's prefix trie; prefixes are shortened from the full
-signature until texts at the threshold meet with the target recall. All pairs
+has one short MinHash signature per tree, of one length for all: the largest at
+which texts at the threshold share a signature with the target recall. Texts that
+share a tree's signature meet in a node. All pairs
 of a node are then compared exactly, block by block, and only counts and one
 link per text leave the comparison, so a node of many similar texts does not
 turn into a table of pairs.
@@ -30,7 +30,7 @@ _BLOCK_WORDS = 1 << 20
 
 
 def prefix_length(threshold: float, recall: float) -> int:
-    """Shorten the signature prefix until two texts at the threshold share one
+    """The largest signature length at which two texts at the threshold share one
     in some tree with probability ``recall``."""
     length = _DEEPEST
     while length > 1 and 1 - (1 - threshold ** length) ** TREES < recall:
