@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.license_texts import NOTICES, PHRASES
+from jobsieve.llm.license_texts import DISCLAIMERS, NOTICES, PHRASES
 from jobsieve.llm.words import byte_table, mix, slices, spans, texts_of
 
 _WORD = byte_table("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -102,13 +102,14 @@ class SuffixAutomaton:
 class Scanner:
     """Scans the texts of Arrow columns for licence phrases and notices."""
 
-    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
-        texts = [*phrases, *(text for _, text in notices)]
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]], disclaimers: list[tuple[str, str]]):
+        texts = [*phrases, *(text for _, text in notices + disclaimers)]
         words = spans(texts_of(pa.array(texts, pa.string())), _WORD, lower=True)
         hashes = [words.hash[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        self.labels = [*phrases.values(), *(label for label, _ in notices)]
+        self.labels = [*phrases.values(), *(label for label, _ in notices + disclaimers)]
         self.sizes = [len(one) for one in hashes]
         self.n_phrases = len(phrases)
+        self.n_certain = len(phrases) + len(notices)
         self.automaton = SuffixAutomaton(hashes)
         pairs = [_pairs(np.array(one, np.uint64)) for one in hashes]
         self.pairs = np.unique(np.concatenate(pairs))
@@ -136,7 +137,7 @@ class Scanner:
         places: list[int] = []
         base: set[str] = set()
         chains: dict[int, tuple[int, int, int]] = {}
-        best: dict[str, float] = {}
+        best: dict[int, float] = {}
         for start, end in runs:
             found = self.automaton.matches(hashes[start:end].tolist())
             for at, (state, length) in enumerate(found, start):
@@ -149,12 +150,14 @@ class Scanner:
                 for template, place in self.automaton.ends[state]:
                     if template >= self.n_phrases:
                         self._chain(chains, best, template, at, place, length)
-        labels = base | {label for label, share in best.items() if share >= _COVERED}
+        known = [template for template, share in best.items() if share >= _COVERED]
+        labels = base | {self.labels[template] for template in known if template < self.n_certain}
+        labels = labels or {self.labels[template] for template in known}
         return {"n_base": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
                 "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(labels)),
                 "score": max([0.5 * bool(base), *best.values()])}
 
-    def _chain(self, chains: dict[int, tuple[int, int, int]], best: dict[str, float],
+    def _chain(self, chains: dict[int, tuple[int, int, int]], best: dict[int, float],
                template: int, at: int, place: int, length: int) -> None:
         """Append a match to its template's chain, or begin a new chain."""
         last_at, last_place, covered = chains.get(template, (-1, -1, 0))
@@ -164,8 +167,7 @@ class Scanner:
         else:
             covered = length
         chains[template] = at, place, covered
-        label = self.labels[template]
-        best[label] = max(best.get(label, 0.0), min(covered / self.sizes[template], 1.0))
+        best[template] = max(best.get(template, 0.0), min(covered / self.sizes[template], 1.0))
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
@@ -174,19 +176,21 @@ def _pairs(hashes: np.ndarray) -> np.ndarray:
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES,
-                  notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+                  notices: list[tuple[str, str]] = NOTICES,
+                  disclaimers: list[tuple[str, str]] = DISCLAIMERS) -> DataFrame:
     """Add what each whole text says about its licence.
 
     Words are runs of digits, letters and non-ASCII characters, A-Z in any case.
     n_words counts them; n_base counts the places where a phrase stands, whose
     smallest and largest word numbers are first_word and last_word (else null).
     ``base_labels`` holds the phrases' labels; ``labels`` adds those of notices of
-    which a chain of long matches covers 60 % or more. ``score`` is the largest
+    which a chain of long matches covers 60 % or more, or if there are none, those
+    of disclaimers covered as far. ``score`` is the largest
     covered share, at least 0.5 with a phrase. Labels are distinct, sorted and
     joined by commas. Null and empty texts have no words and no labels; columns
     of the added names are replaced.
     """
-    scanner = Scanner(phrases, notices)
+    scanner = Scanner(phrases, notices, disclaimers)
 
     def scan(column: pa.Array) -> pa.Array:
         kind = pa.struct([*((name, pa.int64()) for name in ("n_words", "n_base", "first_word", "last_word")),

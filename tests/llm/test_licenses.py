@@ -2,7 +2,7 @@
 
 import re
 
-from jobsieve.llm.license_texts import NOTICES, PHRASES
+from jobsieve.llm.license_texts import DISCLAIMERS, NOTICES, PHRASES
 from jobsieve.llm.licenses import scan_licenses
 
 # Made-up texts around licence phrases.
@@ -30,3 +30,17 @@ def test_changed_notices_are_recognised(docs):
     rows = [(place, f"Some words before. {text} And after.") for place, text in enumerate(gaps)]
     for row in scan_licenses(docs(rows)).collect():
         assert NOTICES[row.doc_id][0] in row.labels.split(",") and 0.6 <= row.score <= 1
+
+
+def test_common_licences_and_lone_disclaimers_have_labels(docs):
+    notice = {label: text for label, text in NOTICES}
+    mit, bsd = (text for _, text in DISCLAIMERS)
+    # Made-up files that hold the wording of common licences.
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    cases = [(mit, "mit"), (bsd, "bsd"), (f"{notice['unlicense']} {mit}", "unlicense"), (notice["isc"], "isc"),
+             (notice["zlib"], "zlib"), (notice["mpl"], "mpl"), (creative.format(""), "cc-by"),
+             (creative.format("-ShareAlike"), "cc-by-sa"), (creative.format("-NonCommercial-ShareAlike"), "cc-by-nc-sa"),
+             ("To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to "
+              "this work.", "cc0")]
+    found = {row.doc_id: row.labels for row in scan_licenses(docs([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert [found[i] for i in range(len(cases))] == [label for _, label in cases]
