@@ -28,6 +28,7 @@ def test_edited_and_cut_passages_are_found(spark, docs):
     rng = random.Random(3)
     text = lambda size: " ".join(f"word{rng.randrange(5000)}" for _ in range(size))
     items = [(i, f"{text(24)}. {text(1 + i % 8)}.") for i in range(40)]
+    # Made-up passages, changed in one word or cut before their last sentence.
     edited, cut = [], []
     for i, item in items:
         words = item.split()

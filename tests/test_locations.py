@@ -53,6 +53,7 @@ def test_leftmost_city_matches_brute_force(spark):
 
 def test_accented_places_are_inferred(spark):
     cities = city_table(spark.createDataFrame([("Cañon City, CO",), ("Austin, TX",)], "location string"))
+    # Made-up search results.
     snippets = {"Cook wanted, Cañon City": "cañon city", "A job in Cañon City, CO.": "cañon city, co",
                 "Work at Española, NM": "española, nm", "No place": "Denver, CO"}
     rows = spark.createDataFrame([(i, "Chef", text, "Denver, CO") for i, text in enumerate(snippets)],
