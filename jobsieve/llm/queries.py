@@ -4,22 +4,28 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsieve.llm.chat import format_conversations
 from jobsieve.llm.decontamination import leaked_items
+from jobsieve.llm.fingerprints import near_fingerprints
 from jobsieve.llm.licenses import scan_licenses
 from jobsieve.llm.mixing import mix_sources
 from jobsieve.llm.near_duplicates import near_duplicates
 from jobsieve.llm.page_text import main_text, train_labeller
 from jobsieve.llm.quality_model import quality_score, train_quality
 from jobsieve.llm.quality_rules import passes, rule_ledger
-from jobsieve.llm.staging import new_folder
+from jobsieve.llm.staging import new_folder, staged
 from jobsieve.llm.token_files import map_token_files, write_token_files
 from jobsieve.llm.tokens import count_tokens
+from jobsieve.llm.vector_clusters import cluster_vectors
+from jobsieve.llm.vector_codes import encode_vectors
 
 GOOD_FROM = 0.3
 
@@ -103,3 +109,36 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def chat_turns(spark: SparkSession, folder: str) -> DataFrame:
     """Every turn of every conversation, repaired and rendered."""
     return format_conversations(table(spark, folder, "conversations"))
+
+
+def _digest(numbers: np.ndarray) -> str:
+    """Checksum of integers written in decimal with commas between them."""
+    return sha256(",".join(map(str, numbers.reshape(-1).tolist())).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and the cluster's spread."""
+    found = cluster_vectors(table(spark, folder, "embeddings"))
+    assigned = staged(found.assigned, "assigned-vectors")
+    spread = dict(assigned.groupBy("cluster").agg(F.try_sum("distance")).collect())
+    total = None if None in spread.values() or sum(spread.values()) >= 1 << 63 else sum(spread.values())
+    about = spark.createDataFrame(
+        [(cluster, spread[cluster], total, _digest(found.centroids[cluster])) for cluster in sorted(spread)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a four-byte code, with its error and that of its label."""
+    found = encode_vectors(table(spark, folder, "embeddings"))
+    coded = staged(found.vectors.select("vec_id", "label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(found.codebooks)).alias("codebooks_sha256"))
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the first document linked to it."""
+    found = near_fingerprints(table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
