@@ -46,7 +46,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, doc_id: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = file.encoder()
         width = 2 if max(encoder.size - 1, end_id) < 1 << 16 else 4
-        end = end_id.to_bytes(4, "little")
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid4().hex}"
         store, path = fs.FileSystem.from_uri(folder)
@@ -61,12 +60,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, doc_id: str
             ids.write(batch.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy(zero_copy_only=False)
                       .astype("<i8").tobytes())
             for part in slices(batch.column(1)):
-                found = encoder.encode(part.to_pylist())
-                sizes = np.array([len(one) // 4 + 1 for one in found], np.int64)
-                tokens.write(np.frombuffer(end.join([*found, b""]), "<u4").astype(f"<u{width}").tobytes())
+                sizes, found = encoder.encode(part)
+                sizes += 1
+                with_ends = np.full(sizes.sum(), end_id, f"<u{width}")
+                inside = np.ones(len(with_ends), bool)
+                inside[np.cumsum(sizes) - 1] = False
+                with_ends[inside] = found
+                tokens.write(with_ends.tobytes())
                 offsets.write((at + np.cumsum(sizes) - sizes).astype("<i8").tobytes())
                 at += int(sizes.sum())
-                count += len(found)
+                count += len(sizes)
         if out is not None:
             out[1].write(at.to_bytes(8, "little"))
             for stream in out:

@@ -19,8 +19,8 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from jobsieve.llm.vectors import finite, grouped_sums, integers, moved_centres, squared_distances
 
-_SPLITS = 12
-_LEAF = 24
+_SPLITS = 4
+_LEAF = 64
 
 # Square roots are exact to the last bit or so; ranges are widened by more.
 _ROUNDING = 1e-12

@@ -143,6 +143,22 @@ def spans(texts: Texts, inside: np.ndarray = NOT_SPACE, lower: bool = False) ->
     return Spans(start, end, hashes, np.searchsorted(start, bounds))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of given spans, which are in order and don't overlap."""
+    hashes = np.zeros(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        to = max(int(np.searchsorted(end, start[at] + BLOCK, side="right")), at + 1)
+        low, high = start[at], end[to - 1]
+        power, inverse = _powers(high - low)
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_VALUES[data[low:high]] * power[:high - low], out=sums[1:])
+        one, other = start[at:to] - low, end[at:to] - low
+        hashes[at:to] = mix((sums[other] - sums[one]) * inverse[one])
+        at = to
+    return hashes
+
+
 def owners(first: np.ndarray) -> np.ndarray:
     """For each item, the index of the text that it belongs to."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

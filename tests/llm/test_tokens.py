@@ -1,11 +1,14 @@
 """Token counts and files against the tokenizer library itself."""
 
+import random
+from pathlib import Path
 from tempfile import mkdtemp
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from jobsieve.llm.token_files import map_token_files, write_token_files
-from jobsieve.llm.tokens import count_tokens
+from jobsieve.llm.tokens import Encoder, count_tokens
 
 # Made-up texts with white space, special strings and scripts that are hard to cut.
 TEXTS = [None, "", " ", "one two", "  two  spaces ", "line\n \nline\tend\n", "don't 's <|endoftext|> x  <|endoftext|>y",
@@ -43,3 +46,16 @@ def test_files_of_no_documents(spark, docs, tokenizer):
     folder = f"{mkdtemp(prefix='run-', dir='/tmp')}/tokens"
     write_token_files(docs([]), folder, tokenizer)
     assert map_token_files(spark, folder, len, "int").count() == 0
+
+
+def test_random_texts_with_every_kind_of_space(tokenizer):
+    rng = random.Random(1)
+    parts = ["a", "B", " ", " ", " ", "\n", "\t", "\u00a0", "\u3000", "\u2009", "\x85", "\x1c", "é", "日", "”", "。", "'s", "9", "!", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
+    library = Tokenizer.from_file(tokenizer)
+    encoder = Encoder(Path(tokenizer).read_bytes(), ".json")
+    for at in range(0, len(texts), 1000):  # later texts meet pieces of earlier ones
+        counts, ids = encoder.encode(pa.array(texts[at:at + 1000]))
+        expected = [found.ids for found in library.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
+        assert counts.tolist() == list(map(len, expected))
+        assert ids.tolist() == [one for own in expected for one in own]
