@@ -2,9 +2,10 @@
 
 Screens take their word lists from a rules table
 ``(ruleset, priority, term, mode, normalize, reason)``, maintained by people. A
-ruleset is read once and matched by one expression that needs no join and no
-shuffle and reports the lowest-priority rule that matches: a ``CASE WHEN`` chain
-in generated code for a short list, a search of a constant array for a long one.
+ruleset is read once and reports the lowest-priority rule that matches. A short
+list becomes a ``CASE WHEN`` chain in generated code, without join or shuffle. A
+long one is joined through an index of its terms (``with_match_index``); where only
+an expression fits, it is searched as a constant array.
 
 Modes: ``substring`` (the term occurs anywhere), ``word`` (the term has a
 space or the string edge on both sides) and ``exact`` (the trimmed text
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsieve.functions.text import col, employer_key, strip_ws
+from jobsieve.operators.term_index import indexed, term_hits
 
 # Longest list compiled into a CASE WHEN chain, whose code grows with each rule.
 LONGEST_CHAIN = 500
@@ -99,22 +101,44 @@ def match_index(text, rules: list[Rule], key=None, mode: str | None = None) -> C
     return out if out is not None else F.lit(None).cast("int")
 
 
+def _hit_by_mode(text: Column, term: Column, mode: Column) -> Column:
+    """Whether a rule matches whose term and mode are themselves data."""
+    padded = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
+    return (F.when(mode == "exact", strip_ws(text) == term)
+            .when(mode == "word", F.instr(padded(text), padded(term)) > 0)
+            .otherwise(F.instr(text, term) > 0))
+
+
 def _search(text: Column, rules: list[Rule], key: Column | None, mode: str | None) -> Column:
     """:func:`match_index` for a long list, held as one constant."""
     rows = [asdict(rule) | {"place": i, "mode": mode or rule.mode} for i, rule in enumerate(rules)]
     table = constant(rows, "place int, term string, mode string, normalize boolean")
-    padded = lambda c: F.concat(F.lit(" "), c, F.lit(" "))
-
-    def hit(where: Column, r: Column) -> Column:
-        return (F.when(r["mode"] == "exact", strip_ws(where) == r["term"])
-                .when(r["mode"] == "word", F.instr(padded(where), padded(r["term"])) > 0)
-                .otherwise(F.instr(where, r["term"]) > 0))
 
     def matches(r: Column) -> Column:
-        return hit(text, r) if key is None else hit(text, r) | (r["normalize"] & hit(key, r))
+        found = _hit_by_mode(text, r["term"], r["mode"])
+        return found if key is None else found | (r["normalize"] & _hit_by_mode(key, r["term"], r["mode"]))
     return F.get(F.filter(table, matches), F.lit(0))["place"]
 
 
+def with_match_index(df: DataFrame, name: str, text, rules: list[Rule], key=None, mode: str | None = None) -> DataFrame:
+    """``df`` with :func:`match_index` as the column ``name``.
+
+    A long list is joined with the distinct texts through an index of its terms'
+    pieces, so that no text is compared with every term.
+    """
+    if len(rules) <= LONGEST_CHAIN:
+        return df.withColumn(name, match_index(text, rules, key, mode))
+    text, key = col(text), F.lit(None).cast("string") if key is None else col(key)
+    terms = indexed(df.sparkSession, [(r.term, i, mode or r.mode, r.normalize) for i, r in enumerate(rules)],
+                    "term string, place int, mode string, normalize boolean")
+    texts = df.select(text.alias("_text"), key.alias("_key")).where("_text is not null").distinct()
+    term, how = F.col("term"), F.col("mode")
+    hit = _hit_by_mode(F.col("_text"), term, how) | (F.col("normalize") & F.coalesce(_hit_by_mode(F.col("_key"), term, how), F.lit(False)))
+    first = term_hits(texts, ["_text", "_key"], terms).where(hit).groupBy("_text", "_key").agg(F.min("place").alias("_place"))
+    found = df.join(first, (text == F.col("_text")) & key.eqNullSafe(F.col("_key")), "left")
+    return found.withColumn(name, F.col("_place")).drop("_text", "_key", "_place")
+
+
 def constant(rows: list[dict], fields: str) -> Column:
     """An array of structs as one constant of the plan, however long."""
     return F.from_json(F.lit(json.dumps(rows, ensure_ascii=False)), f"array<struct<{re.sub(r' (?=[a-z]+(,|$))', ':', fields)}>>")
@@ -137,9 +161,9 @@ def any_match(text, rules: list[Rule], key=None, mode=None) -> Column:
     return match_index(text, rules, key, mode).isNotNull()
 
 
-def employer_class(company, rules: list[Rule], placeholder: str = "Unknown Company"):
-    """(reason, term) of the first tiered employer rule, null for the placeholder."""
-    lower = F.lower(col(company))
-    idx = match_index(lower, rules, key=employer_key(company))
+def employer_class(company, rules: list[Rule], index: Column | None = None, placeholder: str = "Unknown Company"):
+    """(reason, term) of the first tiered employer rule, null for the placeholder.
+    ``index`` tells which rule that is, if it is known."""
+    idx = match_index(F.lower(col(company)), rules, key=employer_key(company)) if index is None else index
     idx = F.when(col(company) != F.lit(placeholder), idx)
     return pick(idx, [r.reason for r in rules]), pick(idx, [r.term for r in rules])

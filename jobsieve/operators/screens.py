@@ -47,9 +47,9 @@ def exclusion_term_list(exclusions: DataFrame, trim: bool = False) -> list[str]:
 def screen_urls(df: DataFrame, rules: DataFrame, link: str = "link") -> DataFrame:
     """Add ``blocked`` and ``matched``: the lower link contains a blocked domain."""
     blocked = R.load_rules(rules, "blocked_domains")
-    idx = R.match_index(F.lower(col(link)), blocked, mode="substring")
-    return df.withColumn("blocked", F.coalesce(idx.isNotNull(), F.lit(False))) \
-        .withColumn("matched", R.pick(idx, R.terms(blocked)))
+    found = R.with_match_index(df, "_rule", F.lower(col(link)), blocked, mode="substring")
+    return found.withColumn("blocked", F.col("_rule").isNotNull()) \
+        .withColumn("matched", R.pick(F.col("_rule"), R.terms(blocked))).drop("_rule")
 
 
 def classify_employers(companies: DataFrame, rules: DataFrame,
@@ -57,7 +57,8 @@ def classify_employers(companies: DataFrame, rules: DataFrame,
     """Exclusion class of each distinct employer from the tiered employer rules."""
     tiers = R.load_rules(rules, "employer_tiers")
     distinct = companies.select(company).where(F.col(company).isNotNull()).dropDuplicates()
-    reason, matched = R.employer_class(F.col(company), tiers)
+    distinct = R.with_match_index(distinct, "_rule", F.lower(company), tiers, key=employer_key(company))
+    reason, matched = R.employer_class(F.col(company), tiers, F.col("_rule"))
     return distinct.select(company, reason.alias("reason"), matched.alias("matched"))
 
 
@@ -91,9 +92,9 @@ def history_rescreen(stored_jobs: DataFrame, exclusions: DataFrame,
     names = [R.Rule(i, t, "substring", False, "excluded_company")
              for i, t in enumerate(exclusion_term_list(exclusions, trim=True))]
     lt, lc = F.lower("title"), F.lower("company")
-    t_idx = R.match_index(lt, titles, mode="substring")
-    e_idx = R.match_index(lc, employers, mode="substring")
-    x_idx = R.match_index(lc, names, mode="substring")
+    for place, text, rule_list in (("_title", lt, titles), ("_employer", lc, employers), ("_name", lc, names)):
+        stored_jobs = R.with_match_index(stored_jobs, place, text, rule_list, mode="substring")
+    t_idx, e_idx, x_idx = F.col("_title"), F.col("_employer"), F.col("_name")
     reason = (F.when(t_idx.isNotNull(), "blocked_title").when(e_idx.isNotNull(), "blocked_employer")
               .when(x_idx.isNotNull(), "excluded_company"))
     matched = (F.when(t_idx.isNotNull(), R.pick(t_idx, R.terms(titles)))

@@ -49,8 +49,9 @@ def curate_board(responses: DataFrame, rules: DataFrame,
                  first_filled("company", default="Company not specified").alias("company"),
                  first_filled("job_url", "apply_url").alias("link"), "salary_text",
                  "company_url", "company_links")
-    t_idx = R.match_index(F.lower("title"), titles, mode="substring")
-    e_idx = R.match_index(F.lower("company"), employers, mode="substring")
+    b = R.with_match_index(b, "_title", F.lower("title"), titles, mode="substring")
+    b = R.with_match_index(b, "_employer", F.lower("company"), employers, mode="substring")
+    t_idx, e_idx = F.col("_title"), F.col("_employer")
     site = (F.coalesce(F.lower("company_url").contains("seniorliving"), F.lit(False))
             | F.coalesce(F.exists(F.map_values("company_links"),
                                   lambda v: F.coalesce(F.lower(v).contains("seniorliving"),
@@ -107,9 +108,9 @@ def curate_multiboard(responses: DataFrame, rules: DataFrame,
     m = m.select("seq", "search_term", first_filled("title", default="No title").alias("title"),
                  first_filled("company", default="No company").alias("company"), "salary",
                  SAL.leading_salary("salary")["salary_min"].alias("salary_min"))
-    t_idx = R.match_index(F.lower("title"), titles, mode="substring")
-    i_idx = F.when(F.col("company") != "No company",
-                   R.match_index(F.lower("company"), industries, mode="substring"))
+    m = R.with_match_index(m, "_title", F.lower("title"), titles, mode="substring")
+    m = R.with_match_index(m, "_industry", F.lower("company"), industries, mode="substring")
+    t_idx, i_idx = F.col("_title"), F.when(F.col("company") != "No company", F.col("_industry"))
     outcome = (F.when(t_idx.isNotNull(), "excluded_title")
                .when(i_idx.isNotNull(), "excluded_industry")
                .when(DV.hourly_pay_text("salary"), "hourly")

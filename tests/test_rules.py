@@ -1,9 +1,13 @@
 """Long rule lists give what short ones give."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from jobsieve.functions.text import employer_key
 from jobsieve.operators import rules as R
 from jobsieve.operators.screens import history_rescreen
+from jobsieve.operators.term_index import indexed, term_hits
 
 
 def test_long_lists_match_like_chains(spark, monkeypatch):
@@ -16,6 +20,33 @@ def test_long_lists_match_like_chains(spark, monkeypatch):
     assert [tuple(row) for row in index()] == [tuple(row) for row in short]
 
 
+def test_indexed_lists_match_like_chains(spark, monkeypatch):
+    rng = random.Random(7)
+    letters = ["a", "b", "c", " ", "'", "é", "\t"]
+    rules = [R.Rule(i, "".join(rng.choices(letters, k=rng.randrange(1, 20) if i % 3 else rng.randrange(1, 4))),
+                    rng.choice(["substring", "word", "exact"]), rng.random() < 0.5, f"r{i}") for i in range(300)]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(12))) for _ in range(400)] + [f"x {rule.term} y" for rule in rules[::9]]
+    df = spark.createDataFrame([(text,) for text in [*texts, *texts[:50], None, "", rules[1].term]], "t string")
+
+    def found(**options):
+        return sorted(df.select("t").transform(lambda d: R.with_match_index(d, "place", "t", rules, **options)).collect(), key=str)
+
+    chains = [found(), found(key=employer_key("t")), found(mode="substring")]
+    monkeypatch.setattr(R, "LONGEST_CHAIN", 1)
+    assert [found(), found(key=employer_key("t")), found(mode="substring")] == chains
+    empty = [R.Rule(0, "", "substring", False, ""), R.Rule(1, "b", "exact", False, "")]
+    assert {row.t: row.place for row in R.with_match_index(df, "place", "t", empty).collect()}[""] == 0
+
+
+def test_a_text_meets_few_terms(spark):
+    """Terms are filed under what tells them apart, not under what they share."""
+    terms = indexed(spark, [(f"restaurant group no. {i:05d}",) for i in range(20_000)], "term string")
+    texts = spark.range(0, 20_000, 10).select(F.format_string("the restaurant group no. %05d llc", "id").alias("text"))
+    near = term_hits(texts, ["text"], terms)
+    assert near.where(F.instr("text", F.col("term")) > 0).count() == 2000
+    assert near.count() < 10 * 2000
+
+
 def test_fifty_thousand_exclusions(spark):
     names = spark.range(50_000).select(
         F.concat(F.lit("Employer No. "), F.col("id") + 100_000).alias("company_name"),
