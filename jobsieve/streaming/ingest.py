@@ -1,12 +1,11 @@
 """The scheduled run as a stream: landed structured responses, run by run.
 
 Each micro-batch stores the compact pages it brings (bodies parsed once,
-reduced to the posting fields), finds the runs it touched and re-runs, in
-order of run start, every run from the earliest touched one onward. Each run
-is checked against the stored jobs plus the postings that earlier runs marked
-new (added at their run's start), so a row that lands late still belongs to
-its own run and the final outcome table equals running the batch job run
-after run. Outputs are partitioned by run and each batch rewrites only the
+reduced to the posting fields), finds the runs it touched and settles every run
+from the earliest touched one onward, all together. Each run is checked against
+the stored jobs plus the postings that earlier runs marked new (added at their
+run's start), so a row that lands late still belongs to its own run and the
+final outcome table equals running the batch job run after run. Outputs are partitioned by run and each batch rewrites only the
 runs it redid: the outcomes, the run summaries and the jobs it added (the
 jobs table is the stored jobs plus these). Exclusions are re-read in every
 batch. Replays and restarts give the same rows.
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 
 from jobsieve.operators.merge import stable_id
 from jobsieve.plans import ingest as I
-from jobsieve.session import cut_lineage
 from jobsieve.sources.tables import read_table, table_path
 from jobsieve.streaming.common import RunTable, run_available, stream_table, work_dir
 
@@ -55,9 +53,6 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         first = starts.join(touched, "run_id", "left_semi").agg(F.min("run_start")).first()[0]
         if first is None:
             return
-        # Runs are few (one row each); their order is the history's order.
-        order = starts.where(F.col("run_start") >= F.lit(first)).orderBy(
-            "run_start", "run_id").collect()
         stored = read_table(spark, root, "stored_jobs").select("id", "title", "company", "url",
                                                               "date_added")
         exclusions = read_table(spark, root, "exclusions")
@@ -67,20 +62,11 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         prior = outcomes.current()
         earlier_new = prior.where((F.col("outcome") == "new") & (F.col("run_start") < F.lit(first)))
         history = stored.unionByName(history_rows(earlier_new))
-        results = []
-        for run in order:
-            items = I.read_pages(all_pages.where(F.col("run_id") == run.run_id))
-            rs = spark.createDataFrame([(run.run_id, run.run_start)], "run_id string, run_start timestamp")
-            out = I.classify_outcomes(items, rs, history, exclusions, rules).select(
-                "run_id", "seq", "title", "company", "apply_link", "outcome", "run_start")
-            # A checkpoint, not a cache: the next run's history reads it as a
-            # plain scan, so plans stay shallow however many runs a batch redoes.
-            out = cut_lineage(out)
-            results.append(out)
-            history = history.unionByName(history_rows(out.where(F.col("outcome") == "new")))
-        recomputed = results[0]
-        for r in results[1:]:
-            recomputed = recomputed.unionByName(r)
+        redone = starts.where(F.col("run_start") >= F.lit(first))
+        items = I.read_pages(all_pages.join(redone.select("run_id"), "run_id", "left_semi"))
+        settled = I.settle_runs(I.check_items(items, redone, history, exclusions, rules).select(
+            "run_id", "seq", "title", "company", "apply_link", "run_start", *I.CHECKED))
+        recomputed = settled.select("run_id", "seq", "title", "company", "apply_link", "outcome", "run_start")
         outcomes.write(recomputed)
         summary = recomputed.groupBy("run_id").agg(
             F.min("run_start").alias("run_start"), F.count(F.lit(1)).alias("processed"),
