@@ -126,9 +126,9 @@ def excerpt(text, limit: int = 150) -> Column:
         F.concat(F.substring(t, 1, limit), F.lit("...")))
 
 
-# Headline separators, tried in this order; then the joining words.
+# Headline separators, tried in this order; then whichever joining word comes first.
 HEADLINE_SEPARATORS = ["|", "-", "@", ","]
-HEADLINE_WORDS = [" at ", " with ", " for "]
+HEADLINE_WORD = r"(?is)^(.*?) (?:at|with|for) "
 
 
 def headline_title(headline) -> Column:
@@ -139,10 +139,7 @@ def headline_title(headline) -> Column:
         cond = F.instr(h, sep) > 0
         val = F.substring_index(h, sep, 1)
         out = F.when(cond, val) if out is None else out.when(cond, val)
-    low = F.lower(h)
-    for word in HEADLINE_WORDS:
-        pos = F.instr(low, word)
-        out = out.when(pos > 0, F.substring(h, F.lit(1), pos - 1))
+    out = out.when(h.rlike(HEADLINE_WORD), F.regexp_extract(h, HEADLINE_WORD, 1))
     title = strip_ws(out.otherwise(h))
     return F.when(title.isNull() | (title == ""), F.lit("Unknown Position")).otherwise(title)
 
@@ -157,7 +154,7 @@ def split_title(headline) -> Column:
 
 
 # "at / with / for / join" + whitespace + the shortest name-like run before " in" . ! ,
-EMPLOYER_IN_TEXT = r"(?i)(?:at|with|for|join)\s+([\w\s&']+?)(?: in|[.!,])"
+EMPLOYER_IN_TEXT = r"(?i)(?:at|with|for|join)\s+([\p{L}\p{N}_\s&']+?)(?: in|[.!,])"
 
 
 def inferred_employer(company, title, description, pay_words: list[str]) -> Column:

@@ -54,10 +54,11 @@ def leading_salary(text) -> Column:
                     F.when(after != "", to_number(after)).alias("salary_max"))
 
 
-# "$a", optionally "- $b", optionally a unit after per / a / "/".
+# "$a", optionally "- $b", optionally a unit word, also after per / a / "/". Only
+# whole words are units: "$25 hour" is hourly pay, "$25 hourly" names no unit.
 MINED = (r"(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)"
          r"(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?"
-         r"(?:\s*(?:per|an|a|/)\s*(hour|hr|year|month|week|day))?")
+         r"(?:\s*(?:(?:per|an|a|/)\s*)?(hour|hr|year|month|week|day)s?\b)?")
 
 
 def _mined_from(text: Column) -> Column:

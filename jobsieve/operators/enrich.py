@@ -61,13 +61,13 @@ def generic_mailbox(email, rules: DataFrame) -> Column:
     return F.coalesce(local.isin(boxes), F.lit(False)) if boxes else F.lit(False)
 
 
-def contact_rank(candidates: DataFrame, group: str) -> DataFrame:
+def contact_rank(candidates: DataFrame, group: str, address: Column) -> DataFrame:
     """Rank each group's contacts by role, confidence (highest first), named
-    before generic mailboxes, then address."""
+    before generic mailboxes, then ``address``."""
     return rank_within(
         candidates, group,
         [F.col("priority"), -F.coalesce(F.col("confidence"), F.lit(0)), F.col("generic")],
-        [F.collate(F.lower("email"), "UNICODE").asc(), F.col("email").asc()])
+        [address.asc(), F.col("email").asc()])
 
 
 def scored_candidates(candidates: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,10 +77,11 @@ def scored_candidates(candidates: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rank_contacts(candidates: DataFrame, rules: DataFrame) -> DataFrame:
-    """Domain candidates ranked per lower domain (repeated rows each ranked)."""
+    """Domain candidates ranked per lower domain (repeated rows each ranked);
+    addresses in dictionary order, so that "chef@" comes before "chef2@"."""
     c = scored_candidates(candidates.where(F.col("lookup") == "domain"), rules)
     c = c.withColumn("domain", F.lower("domain"))
-    return contact_rank(c, "domain")
+    return contact_rank(c, "domain", F.collate(F.lower("email"), "UNICODE"))
 
 
 def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
@@ -89,7 +90,7 @@ def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
     Of rows that rank equally the smallest position and name count, nulls last.
     The best row per (group, lower address) is a grouped minimum of the
     ranking key (combined map-side); the ranking itself splits large groups
-    over several tasks (:func:`contact_rank`).
+    over several tasks (:func:`contact_rank`), addresses in plain character order.
     """
     cols = [x for x in c.columns if x not in (group,)]
     best_key = F.struct(F.col("priority"), (-F.coalesce(F.col("confidence"), F.lit(0))).alias("_c"),
@@ -101,7 +102,7 @@ def _ranked_distinct(c: DataFrame, group: str) -> DataFrame:
     best = c.groupBy(F.col(group).alias(group), F.lower("email").alias("_le")).agg(
         F.min(best_key).alias("_b"))
     c = best.select(group, *[F.col(f"_b._v_{x}").alias(x) for x in cols])
-    return contact_rank(c, group)
+    return contact_rank(c, group, F.lower("email"))
 
 
 def enrich_contacts(jobs: DataFrame, candidates: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,9 +7,7 @@ c AS (
       WHEN contains(h, '-') THEN split_part(h, '-', 1)
       WHEN contains(h, '@') THEN split_part(h, '@', 1)
       WHEN contains(h, ',') THEN split_part(h, ',', 1)
-      WHEN strpos(lower(h), ' at ') > 0 THEN substr(h, 1, strpos(lower(h), ' at ') - 1)
-      WHEN strpos(lower(h), ' with ') > 0 THEN substr(h, 1, strpos(lower(h), ' with ') - 1)
-      WHEN strpos(lower(h), ' for ') > 0 THEN substr(h, 1, strpos(lower(h), ' for ') - 1)
+      WHEN regexp_matches(h, '(?is)^.*? (at|with|for) ') THEN regexp_extract(h, '(?is)^(.*?) (?:at|with|for) ', 1)
       ELSE h END AS t
   FROM h),
 t AS (SELECT seq, regexp_replace(t, '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+$', '', 'g') AS t FROM c)

@@ -14,7 +14,7 @@ c AS (
                         THEN split_part(json_extract_string(it, '$.title'), ' - ', 1) END,
                    '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+$', '', 'g') AS from_title,
     regexp_replace(nullif(regexp_extract(coalesce(json_extract_string(it, '$.description'), ''),
-                                         '(?i)(?:at|with|for|join)\s+([\w\s&'']+?)(?: in|[.!,])', 1), ''),
+                                         '(?i)(?:at|with|for|join)\s+([\p{L}\p{N}_\s&'']+?)(?: in|[.!,])', 1), ''),
                    '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+|[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x0B]+$', '', 'g') AS from_text
   FROM t)
 SELECT seq,

@@ -20,9 +20,9 @@ s AS (
 src AS (SELECT seq, CASE WHEN len(texts) > 0 THEN texts[len(texts)] ELSE descr END AS x FROM s),
 m AS (
   SELECT seq,
-    regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:per|an|a|/)\s*(hour|hr|year|month|week|day))?', 1) AS a,
-    regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:per|an|a|/)\s*(hour|hr|year|month|week|day))?', 2) AS b,
-    lower(regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:per|an|a|/)\s*(hour|hr|year|month|week|day))?', 3)) AS unit
+    regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:(?:per|an|a|/)\s*)?(hour|hr|year|month|week|day)s?\b)?', 1) AS a,
+    regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:(?:per|an|a|/)\s*)?(hour|hr|year|month|week|day)s?\b)?', 2) AS b,
+    lower(regexp_extract(x, '(?i)\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?)(?:\s*-\s*\$([0-9,]*[0-9][0-9,]*(?:\.[0-9]+)?))?(?:\s*(?:(?:per|an|a|/)\s*)?(hour|hr|year|month|week|day)s?\b)?', 3)) AS unit
   FROM src)
 SELECT seq,
   TRY_CAST(nullif(replace(a, ',', ''), '') AS DOUBLE) AS salary_min,
