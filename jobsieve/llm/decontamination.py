@@ -1,18 +1,20 @@
 """Finding benchmark items inside training documents.
 
 The test items, cut into short segments, form a BM25 inverted index whose
-postings lie in blocks with the largest impact of each word kept per block.
-Every passage of every document is a query. As in block-max WAND, a passage is
-scored against a block only if its words' block maxima could reach the
-threshold; whatever reaches it is retrieved. An item is reported when both its
-question and its answer are then found in the document, word run by word run.
-Items that are plain passages have no answer to miss: they are also reported
-when enough of their word runs as a whole are found.
+postings lie in blocks. Every passage of every document is a query. As in
+block-max WAND, each word has a largest impact per block, and a passage is scored
+against a block only if these could add up to the threshold. Impacts are shares of
+a segment's own score, so each segment's commonest words have a known rest at
+most; only its rarer, leading words are looked up to find hopeful blocks. An item
+is reported when both its question and its answer are then found in the document,
+word run by word run. Items that are plain passages have no answer to miss: they
+are also reported when enough of their word runs as a whole are found.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsieve.llm.words import Texts, byte_table, slices, spans, texts_of, windows
+from jobsieve.llm.words import Texts, byte_table, owners, slices, spans, texts_of, windows
 
 # Passages are twice as long as segments and start at every segment's length,
 # so a segment that stands in a text lies inside one passage.
@@ -35,8 +37,9 @@ _SHORT = 3 * _RUN
 
 _K1, _B = 1.2, 0.75
 
-# Items of fewer words than this can't be told from ordinary text.
-LEAST_WORDS = 5
+# Items of fewer words than this can hardly be told from ordinary text; all their
+# words must stand in a row.
+SHORT_ITEM = 5
 
 # Characters of test items in one index; more items make more indexes.
 _INDEX_CHARS = 16_000_000
@@ -45,22 +48,27 @@ _WORD = byte_table("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWX
 _ANSWER = re.compile(r"(?s)^(.*[.?!:\n])\s*(\S.*)$")
 _FILTER_BITS = 20
 
-# Words in more than this share of the segments are common.
-_COMMON = 0.05
+# How much of the leading words' impact a hopeful block must hold. More makes
+# fewer hopeful blocks, but more words leading.
+_MARGIN = 0.15
+
+# Words looked up, and hopeful blocks scored, at once.
+_LOOKED_UP = 1 << 20
+_SCORED = 1 << 12
 
 
 class Index(NamedTuple):
-    """Postings of word ``w`` are first[w] up to first[w + 1]. Its largest impact
-    in each block of segments that has it stands at most_first[w] up to
-    most_first[w + 1]. Common words, which most passages hold, have none there,
-    as together they add at most ``common`` to any segment's score."""
+    """Postings are sorted by word, then block of segments; those of word w in block
+    b have the key w * blocks + b. The largest impact of a leading word in each
+    block stands at most_first[w] up to most_first[w + 1]. The words that don't
+    lead in a segment add at most ``rest`` to its score."""
     words: np.ndarray
-    rare: np.ndarray
-    common: float
+    leading: np.ndarray
+    rest: float
     most_first: np.ndarray
     most_block: np.ndarray
     most: np.ndarray
-    first: np.ndarray
+    key: np.ndarray
     segment: np.ndarray
     impact: np.ndarray
     item: np.ndarray
@@ -89,13 +97,14 @@ def _question_and_answer(text: str) -> tuple[str, str]:
     return (found[1], found[2]) if found else (text, "")
 
 
-def build_index(items: list[tuple[int | None, str]]) -> Index:
-    """Index test items by segment. Impacts are BM25 scores as shares of what
-    the segment itself would score, so one threshold serves all lengths."""
+def build_index(items: list[tuple[int | None, str]], threshold: float = 0.7, least_words: int = SHORT_ITEM) -> Index:
+    """Index test items of ``least_words`` words or more by segment. Impacts are BM25
+    scores as shares of what the segment itself would score, so one threshold
+    serves all lengths."""
     ids, parts, segments, owner = [], [], [], []
     for name, text in items:
         halves = spans(texts_of(pa.array(_question_and_answer(text))), _WORD, lower=True)
-        if len(halves.hash) < LEAST_WORDS:
+        if len(halves.hash) < max(least_words, 1):
             continue
         count = -(-len(halves.hash) // _SEGMENT)
         segments += np.array_split(halves.hash, count)
@@ -112,17 +121,22 @@ def build_index(items: list[tuple[int | None, str]]) -> Index:
     impact = rarity[code] * times * (_K1 + 1) / (
         times + _K1 * (1 - _B + _B * lengths[segment] / max(lengths.mean() if len(lengths) else 1, 1)))
     impact /= np.bincount(segment, impact, len(segments))[segment]
-    often = held > _COMMON * len(segments)
-    rare = np.zeros(1 << _FILTER_BITS, bool)
-    rare[words[~often] >> np.uint64(64 - _FILTER_BITS)] = True
-    common = np.bincount(segment, impact * often[code], 1).max()
+    # A segment's words lead, from the greatest impact on, until the rest can't reach the threshold.
+    order = np.lexsort((-impact, segment))
+    total = np.concatenate([[0], np.cumsum(impact[order])])
+    before = total[:-1] - total[np.searchsorted(segment[order], segment[order])]
+    leads = np.zeros(len(code), bool)
+    leads[order] = before < 1 - threshold + _MARGIN
+    leading = np.zeros(1 << _FILTER_BITS, bool)
+    leading[words[code[leads]] >> np.uint64(64 - _FILTER_BITS)] = True
+    rest = np.bincount(segment, impact * ~leads, 1).max()
     blocks = len(segments) // _BLOCK + 1
-    cells, place = np.unique(code[~often[code]] * blocks + segment[~often[code]] // _BLOCK, return_inverse=True)
+    key = code * blocks + segment // _BLOCK
+    cells, place = np.unique(key[leads], return_inverse=True)
     most = np.zeros(len(cells))
-    np.maximum.at(most, place, impact[~often[code]])
-    every = np.arange(len(words) + 1)
-    return Index(words, rare, common, np.searchsorted(cells // blocks, every), cells % blocks, most,
-                 np.searchsorted(code, every), segment, impact, np.array(owner, np.int64), ids, parts)
+    np.maximum.at(most, place, impact[leads])
+    return Index(words, leading, rest, np.searchsorted(cells // blocks, np.arange(len(words) + 1)), cells % blocks, most,
+                 key, segment, impact, np.array(owner, np.int64), ids, parts)
 
 
 def _codes(index: Index, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,52 +147,67 @@ def _codes(index: Index, hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray
     return held, code[held]
 
 
-def _expand(first: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places of the lists ``of``, and which of them each place belongs to.
-    ``first`` holds the lists' bounds, or their starts and their ends."""
-    start, end = (first[of], first[of + 1]) if first.ndim == 1 else first[:, of]
+def _expand(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the runs ``start`` to ``end``, and which run each belongs to."""
     count = end - start
     return (np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum()),
-            np.repeat(np.arange(len(of)), count))
+            np.repeat(np.arange(len(count)), count))
+
+
+def _hopeful(index: Index, hashes: np.ndarray, stretch: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Pairs passage * blocks + block that may reach the threshold. Passage p is
+    made of the stretches p and p + 1; ``stretch`` tells where each word is."""
+    blocks = len(index.item) // _BLOCK + 1
+    at = np.flatnonzero(index.leading[hashes >> np.uint64(64 - _FILTER_BITS)])
+    held, code = _codes(index, hashes, at)
+    own = stretch[at[held]]
+    start, end = index.most_first[code], index.most_first[code + 1]
+    work = np.concatenate([[0], np.cumsum(end - start)])
+    low = 0
+    while low < len(own):
+        # The next words whose lists are short enough together, up to the end of a stretch.
+        high = max(int(np.searchsorted(work, work[low] + _LOOKED_UP)) - 1, low + 1)
+        high = int(np.searchsorted(own, own[min(high, len(own)) - 1], side="right"))
+        # The stretch before these has words of the first passage, which is completed here.
+        back = int(np.searchsorted(own, own[low] - 1))
+        place, of = _expand(start[back:high], end[back:high])
+        in_stretch, block, most = own[back:high][of], index.most_block[place], index.most[place]
+        pairs = np.concatenate([in_stretch * blocks + block, (in_stretch - 1) * blocks + block])
+        inside = pairs >= (own[low] - 1) * blocks
+        if high < len(own):
+            inside &= pairs < (own[high] - 1) * blocks
+        pair, same = np.unique(pairs[inside], return_inverse=True)
+        yield pair[np.bincount(same, np.concatenate([most, most])[inside], len(pair)) >= threshold - index.rest - 1e-9]
+        low = high
 
 
 def _retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, threshold: float) -> np.ndarray:
     """(text, item, score) of every item with a segment that some passage of
     the text scores at ``threshold`` or more."""
-    none = np.zeros((0, 3))
     # A passage is a segment-long stretch of a text and the next one. Each text
     # has an empty stretch before its own.
     stretches = np.concatenate([[0], np.cumsum(np.diff(first) // _SEGMENT + 2)])
-
-    def stretch_of(at: np.ndarray) -> np.ndarray:
-        text = np.searchsorted(first, at, side="right") - 1
-        return stretches[text] + 1 + (at - first[text]) // _SEGMENT
-
+    text = owners(first)
+    stretch = stretches[text] + 1 + (np.arange(len(hashes)) - first[text]) // _SEGMENT
     blocks = len(index.item) // _BLOCK + 1
-    at = np.flatnonzero(index.rare[hashes >> np.uint64(64 - _FILTER_BITS)])
-    held, code = _codes(index, hashes, at)
-    place, of = _expand(index.most_first, code)
-    bound = np.bincount(stretch_of(at[held])[of] * blocks + index.most_block[place], index.most[place],
-                        (stretches[-1] + 1) * blocks)
-    hopeful = np.flatnonzero(bound[:-blocks] + bound[blocks:] >= threshold - index.common)
-    if not len(hopeful):
-        return none
-
-    # Score the passages that may reach the threshold against just those blocks.
-    passage, block = np.divmod(hopeful, blocks)
-    text = np.searchsorted(stretches, passage, side="right") - 1
-    start = first[text] + np.maximum(passage - stretches[text] - 1, 0) * _SEGMENT
-    at, of = _expand(np.stack([start, np.minimum(start + _PASSAGE, first[text + 1])]), np.arange(len(hopeful)))
-    held, code = _codes(index, hashes, at)
-    of, code = np.divmod(np.unique(of[held] * len(index.words) + code), len(index.words))
-    place, pair = _expand(index.first, code)
-    inside = index.segment[place] // _BLOCK == block[of[pair]]
-    place, of = place[inside], of[pair[inside]]
-    cell, same = np.unique(of * _BLOCK + index.segment[place] % _BLOCK, return_inverse=True)
-    score = np.bincount(same, index.impact[place], len(cell))
-    cell, score = cell[score >= threshold], score[score >= threshold]
-    of, segment = np.divmod(cell, _BLOCK)
-    found = np.column_stack([text[of], index.item[block[of] * _BLOCK + segment], score])
+    found = [np.zeros((0, 3))]
+    for hopeful in _hopeful(index, hashes, stretch, threshold):
+        for at in range(0, len(hopeful), _SCORED):
+            passage, block = np.divmod(hopeful[at:at + _SCORED], blocks)
+            text = np.searchsorted(stretches, passage, side="right") - 1
+            start = first[text] + np.maximum(passage - stretches[text] - 1, 0) * _SEGMENT
+            end = first[text] + (passage - stretches[text] + 1) * _SEGMENT
+            word, of = _expand(start, np.minimum(end, first[text + 1]))
+            held, code = _codes(index, hashes, word)
+            of, code = np.divmod(np.unique(of[held] * len(index.words) + code), len(index.words))
+            key = code * blocks + block[of]
+            place, pair = _expand(np.searchsorted(index.key, key), np.searchsorted(index.key, key, side="right"))
+            cell, same = np.unique(of[pair] * _BLOCK + index.segment[place] % _BLOCK, return_inverse=True)
+            score = np.bincount(same, index.impact[place], len(cell))
+            cell, score = cell[score >= threshold], score[score >= threshold]
+            of, segment = np.divmod(cell, _BLOCK)
+            found.append(np.column_stack([text[of], index.item[block[of] * _BLOCK + segment], score]))
+    found = np.concatenate(found)
     found = found[np.lexsort((-found[:, 2], found[:, 1], found[:, 0]))]
     fresh = np.ones(len(found), bool)
     fresh[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1)
@@ -193,25 +222,34 @@ def _leaks(texts: Texts, index: Index, threshold: float, overlap: float, answere
     for text, item, score in _retrieve(index, words.hash, words.first, threshold).tolist():
         own = words.hash[words.first[int(text)]:words.first[int(text) + 1]]
         parts = index.parts[int(item)]
-        question, answer = (_share_found(part, own) for part in parts)
-        if min(question, answer) >= overlap or not answered and _share_found(np.concatenate(parts), own) >= overlap:
+        whole = np.concatenate(parts)
+        if len(whole) < SHORT_ITEM:
+            run, there = (windows(one, np.array([0, len(one)]), len(whole))[0] for one in (whole, own))
+            question = answer = float(run[0] in there)
+        else:
+            question, answer = (_share_found(part, own) for part in parts)
+        if min(question, answer) >= overlap or not answered and len(whole) >= SHORT_ITEM and _share_found(whole, own) >= overlap:
             leaks[int(text)].append({"item_id": index.ids[int(item)], "score": min(score, 1.0),
                                      "question_overlap": question, "answer_overlap": answer})
     return leaks
 
 
 def leaked_items(text: Column, items: DataFrame, item_id: str = "item_id", item_text: str = "text",
-                 threshold: float = 0.7, overlap: float = 0.6, answered: bool = True) -> Column:
+                 threshold: float = 0.7, overlap: float = 0.6, answered: bool = True,
+                 least_words: int = SHORT_ITEM) -> Column:
     """Array of the test items that each whole text holds, with their BM25
     score and the shares of question and answer found (0 to 1).
 
     The text's passages are searched for all items that score ``threshold`` or
     more. The last sentence of an item is its answer, which a text must hold too;
     if the items are not ``answered`` but plain passages, a text may lack any part
-    as long as it holds ``overlap`` of the whole. Indexes reach the tasks in parts of about 16 million characters of
-    items, so a large benchmark means more searches, not larger ones. Null and
-    empty texts hold nothing; items that are null or shorter than five words are
-    never found; repeated items are each found; a null id stays null.
+    as long as it holds ``overlap`` of the whole. Items of fewer than ``least_words``
+    words are left out; ask for fewer than five, and such short items are found
+    where all their words stand in a row, which happens in ordinary text too.
+    Indexes reach the tasks in parts of about 16 million characters of items, so a
+    large benchmark means more searches, not larger ones. Null and empty texts hold
+    nothing; null items are never found; repeated items are each found; a null id
+    stays null.
     """
     kind = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
     rows = items.where(F.col(item_text).isNotNull()).select(
@@ -221,7 +259,8 @@ def leaked_items(text: Column, items: DataFrame, item_id: str = "item_id", item_
     found = []
     for part in range(count):
         own = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == part)
-        index = build_index(sorted(map(tuple, own.collect()), key=lambda row: (row[0] is None, row[0], row[1])))
+        index = build_index(sorted(map(tuple, own.collect()), key=lambda row: (row[0] is None, row[0], row[1])),
+                            threshold, least_words)
         found.append(F.arrow_udf(_search(index, threshold, overlap, answered), kind)(text.cast("string")))
     return found[0] if count == 1 else F.concat(*found)
 
