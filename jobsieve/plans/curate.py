@@ -7,6 +7,7 @@ yields both the kept postings and the audit trail.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,30 +192,53 @@ def result_text(title, snippet) -> Column:
     return F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(snippet, F.lit(""))))
 
 
+# Bits that mark the first words of known cities, 64 to a number.
+_WORD_BITS = 1 << 20
+
+
+def _word_slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_WORD_BITS))
+
+
+def first_words(cities: DataFrame) -> Column:
+    """The first words of all cities as bits of one constant, which has the same
+    size however many cities there are. A word's final dot may be missing."""
+    first = F.substring_index("city", " ", 1)
+    slots = cities.select(F.explode(F.array(first, F.concat(first, F.lit(".")))).alias("word")).select(_word_slot(F.col("word")).alias("slot"))
+    marks = dict(slots.groupBy(F.floor(F.col("slot") / 64)).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))).collect())
+    return F.from_json(F.lit(json.dumps([marks.get(place, 0) for place in range(_WORD_BITS // 64)])), "array<bigint>")
+
+
 def leftmost_city(results: DataFrame, key: str, text: Column, cities: DataFrame) -> DataFrame:
     """(key, city): the known city that starts at the leftmost word of the text,
     the longest one when several start there.
 
-    Every run of up to the longest name's word count is a candidate; the
-    candidates join the city table on equality (a shuffle join, broadcast by
-    adaptive execution while the city table is small), and a grouped minimum
-    keeps the leftmost, longest match per row.
+    Only where a city's first word stands do the runs of up to the longest name's
+    word count become candidates. These join the city table on equality (a
+    shuffle join, broadcast by adaptive execution while the city table is small),
+    and a grouped minimum keeps the leftmost, longest match per row.
     """
     longest = cities.agg(F.max("words")).first()[0] or 0
     words = results.select(F.col(key).alias("_key"),
                            F.regexp_extract_all(text, F.lit(CITY_WORD), 0).alias("_w"))
-    grams = words.select("_key", F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("_w"), F.lit(1))),
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.least(F.lit(longest), F.size("_w") - i + 1), F.lit(1))),
-            lambda n: F.struct(i.alias("i"), n.alias("n"),
-                               F.array_join(F.slice("_w", i, n), " ").alias("g")))))).alias("_g"))
+    known = first_words(cities)
+
+    def starts_a_city(word: Column) -> Column:
+        slot = _word_slot(word)
+        return F.getbit(F.get(known, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1
+
+    places = F.filter(F.transform("_w", lambda word, at: F.struct((at + 1).alias("i"), word.alias("word"))),
+                      lambda place: starts_a_city(place["word"]))
+    places = words.withColumn("_p", F.explode(places)).select("_key", "_w", F.col("_p.i").alias("i"))
+    runs = F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), F.size("_w") - F.col("i") + 1)),
+                       lambda n: F.struct(n.alias("n"), F.array_join(F.slice("_w", F.col("i"), n), " ").alias("g")))
+    grams = places.select("_key", "i", F.explode(runs).alias("_g"))
     # A sentence-final dot is not part of the name: try each run with one removed too.
-    grams = grams.select("_key", "_g", F.explode(F.array_distinct(F.array(
+    grams = grams.select("_key", "i", "_g.n", F.explode(F.array_distinct(F.array(
         F.col("_g.g"), F.regexp_replace(F.col("_g.g"), "[.]$", "")))).alias("_t"))
     hits = grams.join(cities, F.col("_t") == F.col("city"))
-    best = hits.groupBy("_key").agg(
-        F.min(F.struct(F.col("_g.i"), (-F.col("_g.n")).alias("m"), F.col("city"))).alias("_b"))
+    best = hits.groupBy("_key").agg(F.min(F.struct("i", (-F.col("n")).alias("m"), "city")).alias("_b"))
     return best.select(F.col("_key").alias(key), F.col("_b.city").alias("city"))
 
 

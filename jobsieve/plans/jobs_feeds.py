@@ -23,14 +23,6 @@ from jobsieve.sources import feeds as FD
 from jobsieve.sources.tables import Tables
 
 
-def latest_run(t: Tables) -> str | None:
-    """The run whose first structured response arrived last (a default run)."""
-    row = (t.feed_responses.where(F.col("feed") == "structured")
-           .groupBy("run_id").agg(F.min("fetched_at").alias("s"))
-           .orderBy(F.col("s").desc(), F.col("run_id").desc()).limit(1).collect())
-    return row[0].run_id if row else None
-
-
 def latest_fetch(t: Tables):
     return t.feed_responses.agg(F.max("fetched_at")).collect()[0][0]
 

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from jobsieve.plans.curate import city_table, leftmost_city, with_location
+from jobsieve.plans.curate import city_table, first_words, leftmost_city, with_location
 
 CITIES = ["new york", "york", "st. louis", "san jose", "san", "winston-salem", "coeur d'alene",
           "austin", "cañon city", "montréal"]
@@ -60,3 +60,12 @@ def test_accented_places_are_inferred(spark):
                                  "seq long, title string, snippet string, search_location string")
     found = {row.seq: row.location for row in with_location(rows, "seq", cities).collect()}
     assert [found[i] for i in range(len(snippets))] == list(snippets.values())
+
+
+def test_only_first_words_of_cities_make_candidates(spark):
+    cities = city_table(spark.createDataFrame([(f"{city}, XX",) for city in CITIES], "location string"))
+    words = ["new", "york", "St.", "austin.", "san", "louis", "cook", "city"]
+    marked = spark.createDataFrame([(word.lower(),) for word in words], "word string").select(
+        "word", F.getbit(F.get(first_words(cities), F.floor(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / 64).cast("int")),
+                         (F.pmod(F.xxhash64("word"), F.lit(1 << 20)) % 64).cast("int")).alias("bit"))
+    assert [row.bit for row in marked.collect()] == [1, 1, 1, 1, 1, 0, 0, 0]
