@@ -393,7 +393,7 @@ def excluded_job_ids(jobs: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def purge_orphans(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Contacts whose job exists; null job links stay unless there are no jobs."""
-    ids = jobs.select(F.col("id").alias("_id")).dropDuplicates()
+    ids = jobs.select(F.col("id").alias("_id"))
     linked = contacts.where(F.col("job_id").isNotNull()).join(
         ids, F.col("job_id") == F.col("_id"), "left_semi")
     unlinked = contacts.where(F.col("job_id").isNull())
@@ -404,7 +404,7 @@ def purge_orphans(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def link_contacts(contacts: DataFrame, jobs: DataFrame) -> DataFrame:
     """Job of each unlinked contact: the employer's earliest-added job."""
-    ids = jobs.select(F.col("id").alias("_id")).dropDuplicates()
+    ids = jobs.select(F.col("id").alias("_id"))
     orphans = contacts.join(ids, contacts["job_id"] == ids["_id"], "left_anti")
     first = jobs.groupBy(F.col("company").alias("_c")).agg(F.min(F.struct("date_added", "id"))
                                                            .alias("_j"))

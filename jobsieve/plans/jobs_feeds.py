@@ -360,11 +360,11 @@ def search_yield_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows returned per (term, location) over the full grid, zeros included."""
     t = Tables(spark, root)
     loc = F.coalesce(F.col("search_location"), F.lit("United States"))
-    r = FD.distinct_responses(t.feed_responses.where(F.col("feed") == "structured"))
-    pages = r.select("search_term", loc.alias("search_location"), "status", "page_size",
+    r = t.feed_responses.where(F.col("feed") == "structured")
+    pages = r.select("response_seq", "search_term", loc.alias("search_location"), "status", "page_size",
                      FD.page_items_count(F.try_parse_json("body"), F.col("feed")).alias("n"),
                      FD.ok_status().alias("ok"))
-    pages = pages.withColumn("returned", F.when(F.col("ok"), F.col("n")).otherwise(0))
+    pages = FD.distinct_responses(pages).withColumn("returned", F.when(F.col("ok"), F.col("n")).otherwise(0))
     cells = pages.groupBy("search_term", "search_location").agg(
         F.count(F.lit(1)).alias("searches"), F.count_if("ok").alias("ok"),
         F.sum("returned").cast("long").alias("returned"),

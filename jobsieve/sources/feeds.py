@@ -315,15 +315,15 @@ def read_web_serp(responses: DataFrame) -> DataFrame:
 
 
 def read_contacts(responses: DataFrame) -> DataFrame:
-    """Contact candidates: many per domain lookup, one per company lookup."""
-    r = distinct_responses(responses.where(F.col("feed") == "contacts").where(ok_status())
-                           .select("response_seq", "search_term", "search_location", "body"))
+    """Contact candidates: many per domain lookup, one per company lookup. Copies of
+    responses are dropped after parsing, so no body is shuffled."""
+    r = responses.where(F.col("feed") == "contacts").where(ok_status())
     doc = r.select("response_seq", "search_term", "search_location",
                    F.try_parse_json("body").alias("doc"))
     by_domain = (doc.where(F.col("search_location") == "domain")
                  .select("response_seq", "search_term",
-                         F.explode(varr(F.col("doc"), "$.data.emails")).alias("e"))
-                 .select("response_seq", F.lit("domain").alias("lookup"),
+                         F.posexplode(varr(F.col("doc"), "$.data.emails")).alias("_pos", "e"))
+                 .select("response_seq", "_pos", F.lit("domain").alias("lookup"),
                          F.lit(None).cast("string").alias("company"),
                          F.col("search_term").alias("domain"),
                          vstr(F.col("e"), "$.value").alias("email"),
@@ -334,7 +334,7 @@ def read_contacts(responses: DataFrame) -> DataFrame:
     one = F.try_variant_get(F.col("doc"), "$.data.email", "variant")
     by_company = (doc.where(F.col("search_location") == "company")
                   .where(one.isNotNull() & ~F.is_variant_null(one))
-                  .select("response_seq", F.lit("company").alias("lookup"),
+                  .select("response_seq", F.lit(0).alias("_pos"), F.lit("company").alias("lookup"),
                           F.col("search_term").alias("company"),
                           F.lit(None).cast("string").alias("domain"),
                           vstr(one, "$.value").alias("email"),
@@ -342,7 +342,8 @@ def read_contacts(responses: DataFrame) -> DataFrame:
                           vstr(one, "$.last_name").alias("last_name"),
                           F.lit(None).cast("string").alias("position"),
                           F.try_variant_get(one, "$.confidence", "int").alias("confidence")))
-    return by_domain.unionByName(by_company).where(F.col("email").isNotNull())
+    found = by_domain.unionByName(by_company).where(F.col("email").isNotNull())
+    return found.dropDuplicates(["response_seq", "_pos"]).drop("_pos")
 
 
 # --------------------------------------------------------------------------
@@ -367,18 +368,15 @@ def failed(feed="feed", status="status") -> Column:
 
 def response_errors(responses: DataFrame) -> DataFrame:
     """Failed responses as (city, term, status, message) error records."""
-    r = distinct_responses(responses.where(failed())
-                           .select("response_seq", "run_id", "feed", "search_location",
-                                   "search_term", "status", "fetched_at", "body"))
     doc = F.try_parse_json("body")
     msg_kind = F.schema_of_variant(F.try_variant_get(doc, "$.message", "variant"))
     message = (F.when(doc.isNotNull() & (msg_kind == "STRING"),
                       F.try_variant_get(doc, "$.message", "string"))
                .when(doc.isNull() & (F.col("body") != ""), F.col("body"))
                .otherwise(F.lit("Unknown error")))
-    return r.select("response_seq", "run_id", "feed", F.col("search_location").alias("city"),
-                    "search_term", F.col("status").cast("string").alias("status"),
-                    "fetched_at", message.alias("message"))
+    return distinct_responses(responses.where(failed()).select(
+        "response_seq", "run_id", "feed", F.col("search_location").alias("city"), "search_term",
+        F.col("status").cast("string").alias("status"), "fetched_at", message.alias("message")))
 
 
 def page_items_count(doc: Column, feed: Column) -> Column:
