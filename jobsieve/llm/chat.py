@@ -85,9 +85,21 @@ def _best_states(steps: list[np.ndarray], before: int, after: int | None) -> lis
     return states[::-1]
 
 
+# What begins and ends a turn in the default template.
+MARKERS = ("<|im_start|>", "<|im_end|>")
+
+
 def chatml(role: str, text: str | None) -> tuple[str, str]:
     """How a turn begins, with its text, and how it ends."""
-    return f"<|im_start|>{role}\n{text or ''}", "<|im_end|>\n"
+    return f"{MARKERS[0]}{role}\n{text or ''}", f"{MARKERS[1]}\n"
+
+
+def _escaped(text: str | None, markers: tuple[str, ...]) -> str:
+    """A text whose markers have a backslash after their first character."""
+    text = text or ""
+    for marker in markers:
+        text = text.replace(marker, f"{marker[0]}\\{marker[1:]}")
+    return text
 
 
 def _codes(roles: list[str | None]) -> list[int]:
@@ -116,10 +128,10 @@ def _bounds(rows: pa.Table) -> pa.Table:
                      "final": [place == len(rows) - 1 for place in range(len(rows))]})
 
 
-def _render(template: Callable[[str, str | None], tuple[str, str]]):
+def _render(template: Callable[[str, str | None], tuple[str, str]], markers: tuple[str, ...]):
     def render(key: tuple, rows: pa.Table) -> pa.Table:
         rows = _in_order(rows)
-        given, texts = rows["role"].to_pylist(), rows["text"].to_pylist()
+        given, texts = rows["role"].to_pylist(), [_escaped(text, markers) for text in rows["text"].to_pylist()]
         before, after, final = (rows[name][0].as_py() for name in ("before", "after", "final"))
         codes = _codes(given)
         states = _best_states([STEPS[code] for code in codes], START if before is None else before, after)
@@ -129,7 +141,7 @@ def _render(template: Callable[[str, str | None], tuple[str, str]]):
             merged = put is None or (last == role and INSERT * len(put) >= MERGE)
             close = "" if last == START else template(ROLES[last], "")[1]
             if merged:
-                piece = "\n" + (text or "")
+                piece = "\n" + text
             else:
                 piece = close + "".join("".join(template(ROLES[one], "")) for one in put) + template(ROLES[role], text)[0]
             out["role"].append(ROLES[role])
@@ -146,13 +158,15 @@ def _render(template: Callable[[str, str | None], tuple[str, str]]):
     return render
 
 
-def format_conversations(turns: DataFrame, template: Callable[[str, str | None], tuple[str, str]] = chatml) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Callable[[str, str | None], tuple[str, str]] = chatml,
+                         markers: tuple[str, ...] = MARKERS) -> DataFrame:
     """One row per turn: its repaired role, what was done, and the piece of the
     rendered conversation that it gives.
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. The
     pieces of a conversation, joined by (part, place), are its rendered text, so
-    not even the longest conversation must fit one task. Turns of equal or null
+    not even the longest conversation must fit one task. ``markers`` of the template
+    that stand in a text are escaped, so that no text can pretend to be a turn. Turns of equal or null
     number are ordered by a hash of role and text, nulls last. A null or unknown
     role is relabelled at little cost, a null text is empty, rows without a
     conv_id form one conversation, repeated rows are turns of their own, and an
@@ -171,4 +185,4 @@ def format_conversations(turns: DataFrame, template: Callable[[str, str | None],
                     .groupBy("conv_id").applyInArrow(_bounds, _BOUNDS), "bounds").select(
         F.col("conv_id").alias("of"), F.col("part").alias("of_part"), "before", "after", "final")
     placed = rows.join(bounds, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")), "left")
-    return placed.drop("of", "of_part").groupBy("conv_id", "part").applyInArrow(_render(template), _TURNS)
+    return placed.drop("of", "of_part").groupBy("conv_id", "part").applyInArrow(_render(template, markers), _TURNS)
