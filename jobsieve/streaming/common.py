@@ -103,6 +103,17 @@ class RunTable:
          .partitionBy("run_id").parquet(self.path))
 
 
+def by_run(df: DataFrame) -> DataFrame:
+    """``df`` with all rows of a run in one task, so that ``RunTable`` writes one
+    file per run instead of one per run and task.
+
+    The number of tasks is given, as adaptive execution would put small rows
+    into a few tasks and opening files, not their size, takes the time.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, "run_id")
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream with ``trigger(availableNow=True)`` and wait for it."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

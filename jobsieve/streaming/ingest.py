@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobsieve.operators.merge import stable_id
 from jobsieve.plans import ingest as I
 from jobsieve.sources.tables import read_table, table_path
-from jobsieve.streaming.common import RunTable, run_available, stream_table, work_dir
+from jobsieve.streaming.common import RunTable, by_run, run_available, stream_table, work_dir
 
 OUTCOME = ("run_id string, seq bigint, title string, company string, apply_link string, "
            "outcome string, run_start timestamp")
@@ -66,7 +66,7 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, out_dir: str,
         items = I.read_pages(all_pages.join(redone.select("run_id"), "run_id", "left_semi"))
         settled = I.settle_runs(I.check_items(items, redone, history, exclusions, rules).select(
             "run_id", "seq", "title", "company", "apply_link", "run_start", *I.CHECKED))
-        recomputed = settled.select("run_id", "seq", "title", "company", "apply_link", "outcome", "run_start")
+        recomputed = by_run(settled.select("run_id", "seq", "title", "company", "apply_link", "outcome", "run_start"))
         outcomes.write(recomputed)
         summary = recomputed.groupBy("run_id").agg(
             F.min("run_start").alias("run_start"), F.count(F.lit(1)).alias("processed"),

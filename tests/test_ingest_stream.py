@@ -5,11 +5,15 @@ one file per micro-batch, with a stop after the second file, so late rows,
 several micro-batches and a resume from the checkpoint are all exercised.
 """
 
+import json
 import os
 import tempfile
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from landing import Landing
 from pyspark.sql import functions as F
 
 from jobsieve.plans import ingest as I
@@ -81,3 +85,26 @@ def test_stream_equals_run_by_run_with_resume(spark, sf001):
 
     again = run_ingest_stream(spark, source, sf001, out, max_files_per_trigger=1)
     assert sorted((tuple(r[c] for c in COLS) for r in again.collect()), key=repr) == got
+
+
+def test_each_run_is_one_file(spark, sf001):
+    begin = datetime(2024, 3, 1, tzinfo=UTC)
+    # Postings made up for the test.
+    rows = [(f"run-{run}", run, "structured", "chef", "Austin", 1, 100, 200, begin + timedelta(days=run),
+             json.dumps({"data": [{"title": f"Chef {run} {i}", "company_name": f"Kitchen {i}",
+                                   "apply_url": f"https://jobs.example/{run}/{i}"} for i in range(40)]}))
+            for run in range(6)]
+    landing = Landing()
+    landing.land(spark.createDataFrame(rows, SCHEMAS["feed_responses"]))
+    out = os.path.join(landing.work, "out")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert run_ingest_stream(spark, landing.folder, sf001, out).count() == 240
+    finally:
+        spark.conf.set(merging, before)
+    for table in ("outcomes", "runs", "jobs_added"):
+        runs = list(Path(out, table).glob("run_id=*"))
+        assert len(runs) == 6
+        assert all(len(list(run.glob("*.parquet"))) == 1 for run in runs)
