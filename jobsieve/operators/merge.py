Shuffle contact pairs once in upsert_contacts

Symptom: upsert_contacts wrote and read 300 MB in shuffles for 0.03 GB of tables.
Evidence: The plan had 11 exchanges. The pairs of jobs and found contacts, which outnumber the stored contacts, were shuffled again for each step of a merge made for small batches.
Fix: The pairs are grouped by the merge key and meet the stored contacts in one full join, which keeps the partitions of that grouping. The address leads the key, so that like rows lie together and compress.
Effect: at 1 GB of input CPU 602 -> 385 s, shuffle 4.47 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.10 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 404 -> 437 MB; at 6 GB of input CPU 4283 -> 2101 s, shuffle 54.55 -> 7.60 GB, spill 10.43 -> 4.19 GB, read 1.25 -> 0.60 GB, longest task 648 -> 456 s, peak JVM execution memory of a task 3660 -> 3827 MB; with hot keys, at 1 GB of input CPU 597 -> 416 s, shuffle 4.47 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 404 -> 437 MB.

@@ -53,7 +53,7 @@ def key_of(*parts) -> Column:
 
 
 def pair_with_batch(table: DataFrame, batch: DataFrame, table_key: Column, batch_key: Column,
-                    fill: dict[str, Column]) -> DataFrame:
+                    fill: dict[str, Column], large_batch: bool = False) -> DataFrame:
     """Every table row beside its batch record, plus one row per unmatched batch key.
 
     The table is the large side and is only scanned, never shuffled: a semi
@@ -64,18 +64,27 @@ def pair_with_batch(table: DataFrame, batch: DataFrame, table_key: Column, batch
     record. ``table_key`` is null for rows that can never match; every batch
     row must have a non-null ``batch_key``. Adds ``_new`` (placeholder) and
     ``_matched`` (stored row with a record).
+
+    A batch that grows with the table is never small: with ``large_batch`` one
+    full join shuffles both sides once, and a batch grouped by ``batch_key``
+    not again. It holds the table rows of one key in memory, so the key should
+    name one table row or a few.
     """
     t = table.withColumn("_jk", table_key)
     b = batch.withColumn("_bk", batch_key)
-    keys = b.select(F.col("_bk").alias("_hk"))
-    hit = (t.select("_jk").where(F.col("_jk").isNotNull())
-           .join(keys, F.col("_jk") == F.col("_hk"), "left_semi").dropDuplicates())
-    missing = b.join(hit, b["_bk"] == hit["_jk"], "left_anti")
-    placeholders = missing.select(
-        *[(fill[f.name] if f.name in fill else F.lit(None)).cast(f.dataType).alias(f.name)
-          for f in table.schema.fields], F.col("_bk").alias("_jk"))
-    universe = t.unionByName(placeholders)
-    j = universe.join(b, universe["_jk"] == b["_bk"], "left")
+    if large_batch:
+        j = t.join(b, t["_jk"] == b["_bk"], "full")
+        j = j.withColumns({c: F.coalesce(F.col(c), value) for c, value in fill.items()})
+    else:
+        keys = b.select(F.col("_bk").alias("_hk"))
+        hit = (t.select("_jk").where(F.col("_jk").isNotNull())
+               .join(keys, F.col("_jk") == F.col("_hk"), "left_semi").dropDuplicates())
+        missing = b.join(hit, b["_bk"] == hit["_jk"], "left_anti")
+        placeholders = missing.select(
+            *[(fill[f.name] if f.name in fill else F.lit(None)).cast(f.dataType).alias(f.name)
+              for f in table.schema.fields], F.col("_bk").alias("_jk"))
+        universe = t.unionByName(placeholders)
+        j = universe.join(b, universe["_jk"] == b["_bk"], "left")
     return (j.withColumn("_new", F.col("id").isNull())
             .withColumn("_matched", F.col("id").isNotNull() & F.col("_bk").isNotNull())
             .drop("_jk", "_bk"))
@@ -351,21 +360,23 @@ def upsert_contacts(candidates: DataFrame, jobs: DataFrame, contacts: DataFrame,
     j = jobs.where(filled("domain")).select(F.col("id").alias("job_id"),
                                             F.lower("domain").alias("_d"))
     pairs = c.join(j, "_d", "inner")
-    name = F.nullif(strip_ws(F.concat_ws(" ", F.col("first_name"), F.col("last_name"))), F.lit(""))
-    pairs = pairs.select("job_id", "email", F.struct(
-        F.col("company"), F.col("email").alias("e"), F.col("first_name"), F.col("last_name"),
-        name.alias("name"), F.col("position").alias("title"), F.col("domain")).alias("r"))
-    last = pairs.groupBy(F.col("job_id").alias("k_job"), F.col("email").alias("k_email")).agg(
-        F.max("r").alias("r"))
-    m = pair_with_batch(contacts, last, key_of("job_id", "email"), key_of("k_job", "k_email"),
-                        {"job_id": F.col("k_job"), "email": F.col("k_email")})
+    # The address leads the key: sorted by it, the like rows of an employer's jobs compress well.
+    # Rows without a job get keys of one or three parts, which match nothing and spread over the tasks.
+    key = key_of("email", "job_id")
+    pairs = pairs.select(F.coalesce(key, key_of(F.lit("no"), F.lit("job"), "email")).alias("k"), F.struct(
+        "email", "job_id", "company", "first_name", "last_name", F.col("position").alias("title"), "domain").alias("r"))
+    last = pairs.groupBy("k").agg(F.max("r").alias("r")).select(
+        "k", F.col("r.email").alias("k_email"), F.when(F.col("r.job_id").isNotNull(), F.col("r")).alias("r"))
+    m = pair_with_batch(contacts, last, F.coalesce(key, key_of("id")), F.col("k"),
+                        {"job_id": F.col("r.job_id"), "email": F.col("k_email")}, large_batch=True)
     matched, new = F.col("_matched"), F.col("_new")
     take = matched | new
+    name = F.nullif(strip_ws(F.concat_ws(" ", F.col("r.first_name"), F.col("r.last_name"))), F.lit(""))
     out = {
-        "id": F.when(new, stable_id("c", "k_job", "k_email")).otherwise(F.col("id")),
+        "id": F.when(new, stable_id("c", "r.job_id", "r.email")).otherwise(F.col("id")),
         "job_id": F.col("job_id"),
         "email": F.col("email"),
-        "name": F.when(take, F.col("r.name")).otherwise(F.col("name")),
+        "name": F.when(take, name).otherwise(F.col("name")),
         "title": F.when(take, F.col("r.title")).otherwise(F.col("title")),
         "date_added": F.when(new, as_of).otherwise(F.col("date_added")),
         "last_updated": F.when(take, as_of).otherwise(F.col("last_updated")),

@@ -57,6 +57,51 @@ def test_merges_take_the_records_own_columns(spark, odd):
     assert (added.url, added.parent_url) == ("u", "w")
 
 
+def contact_merge(spark):
+    """The next contacts table for a few made-up jobs, candidates and stored contacts."""
+    found = spark.createDataFrame([
+        ("Inn", "INN.example", "a@inn.example", "Ann", " Lee ", "Chef"), ("Inn", "inn.example", "a@inn.example", "Ann", "Fox", "Cook"),
+        ("Inn", "inn.example", "b@inn.example", None, None, None), ("Bar", "bar.example", "a@inn.example", "Zed", None, "Host"),
+        ("Inn", "inn.example", "", "No", "Mail", None), ("Inn", None, "c@inn.example", "No", "Site", None)],
+        "company string, domain string, email string, first_name string, last_name string, position string")
+    jobs = spark.createDataFrame([
+        ("1", "inn.example"), ("1", "Inn.example"), ("2", "inn.example"), ("2", "bar.example"), (None, "inn.example"), ("3", ""), ("4", None)],
+        "id string, domain string")
+    stored = spark.createDataFrame([
+        ("s1", "1", "a@inn.example", "Old", "old"), ("s2", "1", "a@inn.example", None, None), ("s3", None, "a@inn.example", "Loose", "old"),
+        ("b@inn.example", None, "b@inn.example", "Loose", "old"), ("s4", "9", "a@inn.example", "Other", "old"), ("s5", "2", None, "Blank", "old"),
+        (None, "2", "b@inn.example", "Unnumbered", "old"), (None, "8", "b@inn.example", "Unnumbered", "old")],
+        "id string, job_id string, email string, name string, title string").selectExpr(
+        "*", "timestamp'2024-01-01' date_added", "timestamp'2024-01-01' last_updated", "'Kept' company", "'kept.example' domain")
+    return MG.upsert_contacts(found, jobs, stored, AT)
+
+
+def test_contact_merge_keeps_every_stored_row_and_adds_each_pair_once(spark):
+    out = contact_merge(spark).collect()
+    a, b, then = "a@inn.example", "b@inn.example", datetime(2024, 1, 1)
+    kept, inn, none = ("Kept", "kept.example"), ("Inn", "inn.example"), (None, None)
+    expected = [
+        ("s1", "1", a, "Ann Fox", "Cook", then, AT, *kept, "updated"), ("s2", "1", a, "Ann Fox", "Cook", then, AT, *kept, "updated"),
+        ("s3", None, a, "Loose", "old", then, then, *kept, "unchanged"), (b, None, b, "Loose", "old", then, then, *kept, "unchanged"),
+        ("s4", "9", a, "Other", "old", then, then, *kept, "unchanged"), ("s5", "2", None, "Blank", "old", then, then, *kept, "unchanged"),
+        ("cdfdf5e058844c4df4dc2133cd973d61a", "1", b, None, None, AT, AT, *inn, "inserted"),
+        ("ceb0fef60cc91e46525a94eadf3d44e55", "2", a, "Ann Fox", "Cook", AT, AT, *inn, "inserted"),
+        # A stored contact without an id counts as new, and so does a pair whose job has no id; neither takes values without a match.
+        ("cd56080073ce90c8665138d0c5276df19", "2", b, None, None, AT, AT, *inn, "inserted"),
+        *[("c40454cd4a6472d0098d380c7f1672cd8", job, email, None, None, AT, AT, *none, "inserted") for job, email in (("8", b), (None, a), (None, b))]]
+    assert sorted(map(tuple, out), key=str) == sorted(expected, key=str)
+
+
+def test_contact_merge_shuffles_pairs_and_stored_contacts_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = contact_merge(spark)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange each for the candidates, the jobs, their pairs and the stored contacts.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_board_records_take_the_first_filled_source(spark, odd):
     t = Tables(spark, odd)
     items = [
